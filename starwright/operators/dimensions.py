@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.ordered import running_sum_within_groups
+
 EMPLOYEE_ATTRIBUTES: tuple[str, ...] = ("age", "gender", "education_level")
 PUBLISHED_NAMES: dict[str, str] = {
     "employee_id": "EMPLOYEE_ID",
@@ -47,3 +49,100 @@ def dimension_diff(new: DataFrame, old: DataFrame, key: str = "employee_id", att
     differs = ~((F.col("new_rows") == F.col("_both")) & (F.col("old_rows") == F.col("_both")))
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
     return per_id.where(differs).select(key, change.alias("change"), "new_rows", "old_rows")
+
+
+def latest_attributes(records: DataFrame, key: str = "employee_id", attributes: Sequence[str] = EMPLOYEE_ATTRIBUTES) -> DataFrame:
+    """Each non-null id's latest attributes: greatest loaded_at, then extract_date,
+    then the least attribute tuple (nulls first, text by code point).
+
+    One aggregate: the minimum of a struct whose leading fields are the
+    negated load time and date, so "latest" becomes "smallest" and the
+    attributes break remaining ties in ascending order.  The minimum merges
+    map-side, so an id holding a large share of rows is reduced inside
+    every task before the shuffle.
+    """
+    order = F.struct(
+        (-F.unix_micros(F.col("loaded_at"))).alias("_t"),
+        (-F.unix_date(F.col("extract_date"))).alias("_d"),
+        *[F.col(a).alias(a) for a in attributes],
+    )
+    best = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_best"))
+    return best.select(key, *[F.col(f"_best.{a}").alias(a) for a in attributes])
+
+
+def merge_latest(target: DataFrame, latest: DataFrame, key: str = "employee_id") -> DataFrame:
+    """The target dimension with each latest id replacing all of its rows.
+
+    Target rows whose id is null or absent from ``latest`` are kept once.
+    Running the same merge on its own result gives the same result.
+    """
+    kept = target.join(latest.select(key), target[key] == latest[key], "left_anti").distinct()
+    return latest.select(*target.columns).unionByName(kept)
+
+
+def _changed(prev: str, cur: str, attributes: Sequence[str]):
+    diffs = [~F.col(f"{prev}{a}").eqNullSafe(F.col(f"{cur}{a}")) for a in attributes]
+    out = diffs[0]
+    for d in diffs[1:]:
+        out = out | d
+    return out
+
+
+def extend_history(
+    history: DataFrame | None,
+    records: DataFrame,
+    key: str = "employee_id",
+    attributes: Sequence[str] = EMPLOYEE_ATTRIBUTES,
+) -> DataFrame:
+    """Versioned attribute history, extended with newer records.
+
+    Rows per id are ordered by extract_date, loaded_at, then the attributes
+    (nulls first); a row whose attributes differ from the previous row's
+    starts a new version.  With an existing ``history``, each id's current
+    version is the first row of its sequence: it continues unchanged unless a
+    newer row differs, in which case it is closed.  Closed versions are never
+    touched.
+
+    Positions within an id come from :func:`running_sum_within_groups`, which
+    splits a large id across tasks; the previous row is then found by an
+    equi-join on (id, position - 1), which spreads a large id by position.
+    """
+    order_cols = ["_phase", "extract_date", "loaded_at", *attributes]
+    new_rows = (
+        records.where(F.col(key).isNotNull())
+        .select(key, "extract_date", "loaded_at", *attributes)
+        .distinct()
+        .withColumn("_phase", F.lit(1))
+        .withColumn("_base", F.lit(0))
+    )
+    if history is not None:
+        current = history.where(F.col("is_current")).select(
+            key,
+            F.col("valid_from").alias("extract_date"),
+            F.lit(None).cast("timestamp").alias("loaded_at"),
+            *attributes,
+            F.lit(0).alias("_phase"),
+            F.col("version_no").alias("_base"),
+        )
+        seq = current.unionByName(new_rows)
+    else:
+        seq = new_rows
+    pos = running_sum_within_groups(seq, [key], order_cols, out="_pos")
+    prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), *[F.col(a).alias(f"_p_{a}") for a in attributes])
+    linked = pos.join(prev, [key, "_pos"], "left")
+    is_first = F.col("_pos") == 1
+    starts = F.when(F.col("_phase") == 0, F.lit(0)).when(is_first, F.lit(1)).when(_changed("_p_", "", attributes), F.lit(1)).otherwise(F.lit(0))
+    flagged = linked.withColumn("_start", starts).withColumn("_w", F.col("_base") + F.col("_start"))
+    numbered = running_sum_within_groups(flagged, [key], ["_pos"], weight="_w", out="version_no")
+    opened = numbered.where((F.col("_start") == 1) | (F.col("_phase") == 0)).select(
+        key, F.col("version_no").cast("int").alias("version_no"), *attributes, F.col("extract_date").alias("valid_from")
+    )
+    following = opened.select(key, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    # valid_from is an extract date and never null, so a null valid_to marks the last version.
+    open_versions = opened.join(following, [key, "version_no"], "left").select(
+        key, "version_no", *attributes, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+    if history is None:
+        return open_versions
+    closed = history.where(~F.col("is_current")).select(*open_versions.columns)
+    return closed.unionByName(open_versions)

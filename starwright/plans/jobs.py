@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.model import WORKFORCE, StarModel
-from starwright.operators import star
-from starwright.sources import files
+from starwright.operators import dimensions, star
+from starwright.sources import files, warehouse
 
 log = logging.getLogger(__name__)
 
@@ -79,3 +80,73 @@ def scheduled_refresh(
         raise RuntimeError(f"star build failed after {attempts} attempts") from last
     files.audit_tables(spark, base, model.table_names, strict=True)
     return files.table_report(spark, base, model.table_names)
+
+
+def extend_history_table(spark: SparkSession, previous: str | None, records: DataFrame, out_path: str) -> str:
+    """Write the history extended with ``records`` to ``out_path``; return that path.
+
+    ``previous`` is the path of the history written by the last run (None for
+    the first run).  The new history goes to a new folder, so the previous one
+    stays readable until the new one is complete.
+    """
+    history = spark.read.parquet(previous) if previous else None
+    files.write_table(dimensions.extend_history(history, records), out_path)
+    return out_path
+
+
+def upsert_dimension(spark: SparkSession, target: str, records: DataFrame, base: str) -> None:
+    """Merge each id's latest attributes into the catalog dimension ``target``.
+
+    The merged rows are written to a new folder and the table is switched to
+    it in one catalog operation.  Merging the same records again yields the
+    same rows.
+    """
+    current = spark.table(target)
+    latest = dimensions.to_published(dimensions.latest_attributes(records))
+    merged = dimensions.merge_latest(current, latest, "EMPLOYEE_ID")
+    warehouse.swap_table_data(spark, target, merged, files.table_path(base, f"version-{uuid.uuid4().hex[:12]}"))
+
+
+def publish_star(
+    spark: SparkSession,
+    base: str,
+    namespace: str,
+    model_rows: DataFrame,
+    staging: str,
+) -> DataFrame:
+    """Publish the stored star to typed catalog tables, rejecting rows that do not fit.
+
+    1. Every stored table is conformed to its target and each row flagged if a
+       text value exceeds its declared length; the flagged rows are staged as
+       Parquet, partitioned by the flag, in one pass per table.
+    2. Only when all four are staged are rejected rows written to a reject
+       table per target and each target dropped, recreated and loaded with its
+       accepted rows.
+    3. Rows are counted in each target after loading.
+
+    A rerun repeats every step from the stored star, so a restart after a stop
+    reloads each table fully and never doubles rows.
+    """
+    model = warehouse.column_model(model_rows)
+    warehouse.create_namespace(spark, namespace)
+    staged: dict[str, str] = {}
+    for target, columns in sorted(model.items()):
+        src = files.read_table(spark, base, warehouse.STAR_SOURCES[target])
+        flagged = warehouse.conform(src, columns).withColumn("_rejected", warehouse.too_long(columns))
+        path = files.table_path(staging, f"staged/{target}")
+        flagged.write.mode("overwrite").partitionBy("_rejected").parquet(path)
+        staged[target] = path
+    report = []
+    for target, columns in sorted(model.items()):
+        rows = spark.read.parquet(staged[target])
+        counts = rows.groupBy("_rejected").count().collect()
+        total = sum(r["count"] for r in counts)
+        rejected = sum(r["count"] for r in counts if r["_rejected"])
+        rows.where(F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(files.table_path(staging, f"rejects/{target}"))
+        name = f"{namespace}.{target}"
+        warehouse.replace_table(spark, namespace, target, columns)
+        warehouse.load_table(rows.where(~F.col("_rejected")).drop("_rejected"), name)
+        target_rows = warehouse.count_rows(spark, name)
+        report.append((target, total, rejected, total - rejected, target_rows, target_rows == total - rejected))
+    schema = "target_table string, source_rows bigint, rejected_rows bigint, loaded_rows bigint, target_rows bigint, matched boolean"
+    return spark.createDataFrame(report, schema)

@@ -2,20 +2,17 @@
 
 A plan reads its inputs from a folder holding one Parquet dataset per table,
 named ``<table>.parquet``.  Plans that store tables write under a working
-folder inside the cluster's shared checkpoint location
-(``spark.checkpoint.dir``), so every executor sees the same files and a lost
-executor loses nothing.  Only where that setting is absent, as on a laptop or
-in tests, a fresh local folder is made and registered as the checkpoint
-location.
+folder on shared storage (see :mod:`starwright.sources.workspace`).
 """
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.sources.workspace import shared_root, work_dir
+
+__all__ = ["load", "table_location", "shared_root", "work_dir"]
+
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The input table ``name`` from ``tables_dir``."""
@@ -24,20 +21,3 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def table_location(tables_dir: str, name: str) -> str:
     return tables_dir.rstrip("/") + f"/{name}.parquet"
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint location; a new local folder only if none is set."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="starwright-")
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
-
-
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run of one plan, under the shared location."""
-    return shared_root(spark).rstrip("/") + f"/starwright-work/{label}-{uuid.uuid4().hex[:12]}"
