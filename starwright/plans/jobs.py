@@ -138,7 +138,8 @@ def publish_star(
         staged[target] = path
     report = []
     for target, columns in sorted(model.items()):
-        rows = spark.read.parquet(staged[target])
+        # Partition values read back as text; the flag is restored to a boolean.
+        rows = spark.read.parquet(staged[target]).withColumn("_rejected", F.col("_rejected").cast("boolean"))
         counts = rows.groupBy("_rejected").count().collect()
         total = sum(r["count"] for r in counts)
         rejected = sum(r["count"] for r in counts if r["_rejected"])
@@ -150,3 +151,15 @@ def publish_star(
         report.append((target, total, rejected, total - rejected, target_rows, target_rows == total - rejected))
     schema = "target_table string, source_rows bigint, rejected_rows bigint, loaded_rows bigint, target_rows bigint, matched boolean"
     return spark.createDataFrame(report, schema)
+
+
+def load_checked(conformed: DataFrame, table: str, columns: list[warehouse.TargetColumn]) -> None:
+    """Append conformed rows to a typed table, all or nothing.
+
+    Lengths are checked first with one distributed filter, so a bad value
+    fails the load before the target is touched; the insert itself is one
+    Spark job whose output is committed only if every task succeeds.
+    """
+    if not conformed.where(warehouse.too_long(columns)).isEmpty():
+        raise ValueError(f"rows exceed declared text lengths for {table}; nothing was loaded")
+    warehouse.load_table(conformed, table)
