@@ -16,9 +16,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.model import WORKFORCE, StarModel
-from starwright.operators import dimensions, star
-from starwright.sources import files, warehouse
+from starwright.model import RECORD_COLUMNS, WORKFORCE, StarModel
+from starwright.operators import clean, dimensions, star
+from starwright.operators.joins import join_small
+from starwright.sources import files, landing, warehouse
+from starwright.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -163,3 +165,87 @@ def load_checked(conformed: DataFrame, table: str, columns: list[warehouse.Targe
     if not conformed.where(warehouse.too_long(columns)).isEmpty():
         raise ValueError(f"rows exceed declared text lengths for {table}; nothing was loaded")
     warehouse.load_table(conformed, table)
+
+
+def _ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    listing = files.list_files(spark, path, "*.parquet")
+    if listing is None or listing.isEmpty():
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
+def _replace_partitions(df: DataFrame, path: str, column: str = "source_file") -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
+
+    Re-running the write for the same files therefore replaces their rows
+    instead of adding a second copy.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def ingest_landed_files(spark: SparkSession, lines: DataFrame, out_base: str, max_files: int | None = None) -> DataFrame:
+    """Parse landed files not ingested before; return every valid record so far.
+
+    Valid records and quarantined lines are written partitioned by file, each
+    write replacing only that file's partitions; the file is then recorded in
+    a ledger.  A stop between the two leaves the file unrecorded, and the next
+    run parses it again and replaces its partitions, so no file is lost or
+    doubled.  ``max_files`` bounds one run's share of the backlog.
+    """
+    ledger_path = files.table_path(out_base, "_ledger")
+    done = _ledger(spark, ledger_path, "source_file string, ingested_at timestamp")
+    pending = lines.select("source_file").distinct().join(done.select("source_file"), "source_file", "left_anti")
+    if max_files is not None:
+        pending = pending.orderBy("source_file").limit(max_files)
+    pending = materialize(pending, "pending-files")
+    if not pending.isEmpty():
+        todo = join_small(lines, pending, "source_file", "left_semi")
+        records, quarantine = landing.parse_landed_lines(todo)
+        _replace_partitions(records, files.table_path(out_base, "records"))
+        _replace_partitions(quarantine, files.table_path(out_base, "quarantine"))
+        pending.select("source_file", F.current_timestamp().alias("ingested_at")).write.mode("append").parquet(ledger_path)
+    return read_ingested(spark, out_base)
+
+
+def read_ingested(spark: SparkSession, out_base: str) -> DataFrame:
+    """Valid records ingested under ``out_base``, in record-column order."""
+    return spark.read.parquet(files.table_path(out_base, "records")).select(*RECORD_COLUMNS, "source_file", "line_no")
+
+
+def load_new_extracts(spark: SparkSession, records: DataFrame, out_base: str, max_files: int | None = None) -> DataFrame:
+    """Append cleaned fact rows of extract files not loaded before; return the load ledger.
+
+    Files are taken in loaded_at order.  Each file is cleaned on its own
+    (duplicates are removed within a file only, so a row re-sent in a later
+    file is loaded again), the fact rows are written partitioned by file
+    (replacing only that file's partition), and then the file is recorded
+    with the rows it loaded.  A stop before the ledger entry makes the next
+    run reload that file over its own partition, so nothing is lost or
+    doubled however the work is split into runs.
+    """
+    ledger_path = files.table_path(out_base, "_loaded")
+    fact_path = files.table_path(out_base, "fact")
+    done = _ledger(spark, ledger_path, "source_file string, extract_date date, loaded_at timestamp, rows_loaded bigint")
+    extracts = records.groupBy("source_file").agg(F.min("extract_date").alias("extract_date"), F.min("loaded_at").alias("loaded_at"))
+    pending = extracts.join(done.select("source_file"), "source_file", "left_anti")
+    if max_files is not None:
+        pending = pending.orderBy("loaded_at", "source_file").limit(max_files)
+    pending = materialize(pending, "pending-extracts")
+    if not pending.isEmpty():
+        todo = join_small(records, pending.select("source_file"), "source_file", "left_semi")
+        cleaned = clean_per_file(todo)
+        facts = star.fact(cleaned, (*WORKFORCE.fact_columns, "source_file"))
+        _replace_partitions(facts, fact_path)
+        loaded = join_small(spark.read.parquet(fact_path), pending.select("source_file"), "source_file", "left_semi")
+        counts = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+        entries = pending.join(counts, "source_file", "left").select(
+            "source_file", "extract_date", "loaded_at", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")
+        )
+        entries.write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(ledger_path)
+
+
+def clean_per_file(records: DataFrame) -> DataFrame:
+    """Cleaned records with duplicates removed within each source file only."""
+    deduped = records.select("source_file", *RECORD_COLUMNS).distinct()
+    return clean.with_salary_change(clean.fill_defaults(deduped))
