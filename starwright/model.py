@@ -134,3 +134,22 @@ WORKFORCE = StarModel(
 )
 
 STAR_TABLES: tuple[str, ...] = WORKFORCE.table_names
+
+# The raw record table as landed: record columns, then load metadata.
+IMPACT_RECORDS_SCHEMA = T.StructType(
+    list(RECORD_SCHEMA.fields)
+    + [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("extract_date", T.DateType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+# The landing table of raw file lines.
+LANDED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
