@@ -58,36 +58,47 @@ def column_key(header_field: Column) -> Column:
     return F.replace(F.lower(header_field), F.lit("%"), F.lit("pct"))
 
 
-def prepared_lines(lines: DataFrame) -> DataFrame:
-    """Cleaned lines with their fields and their file's header, blank lines and
-    repeated headers removed.  Adds ``header_line``, ``header``, ``fields``."""
+def prepared_lines(lines: DataFrame, columns: tuple[str, ...] = tuple(f.name for f in RECORD_SCHEMA.fields)) -> DataFrame:
+    """Cleaned record lines with their fields and their file's header.
+
+    Blank lines and repeated headers are removed.  Each file's header row is
+    turned once into ``_pos_<column>``, the 1-based field position of every
+    record column (0 when the header lacks it), and joined to the file's
+    lines, so a line only needs one split and one lookup per column.
+    """
     cleaned = lines.select("source_file", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("text"))
+    header = split_fields(F.col("text"))
+    keys = F.transform(header, column_key)
     headers = cleaned.where(F.col("line_no") == 1).select(
-        F.col("source_file").alias("_h_file"), F.col("text").alias("header_line"), split_fields(F.col("text")).alias("header")
+        F.col("source_file").alias("_h_file"),
+        F.col("text").alias("header_line"),
+        header.alias("header"),
+        *[F.array_position(keys, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns],
     )
-    body = cleaned.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != F.lit("")))
+    # Fields are split before the join, so the split runs once per line: the join
+    # output carries them as a plain column for the per-column lookups that follow.
+    body = cleaned.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != F.lit(""))).withColumn("fields", split_fields(F.col("text")))
     joined = join_small(body, headers, body["source_file"] == headers["_h_file"]).drop("_h_file")
-    return joined.where(F.col("text") != F.col("header_line")).withColumn("fields", split_fields(F.col("text")))
+    return joined.where(F.col("text") != F.col("header_line"))
 
 
 def _field_for(column: str) -> Column:
-    keys = F.transform(F.col("header"), column_key)
-    idx = F.array_position(keys, F.lit(column))
-    raw = F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
+    pos = F.col(f"_pos_{column}")
+    raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
     return F.when(raw.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(raw)
 
 
 def _typed(column: str, raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, ok) for one record column's raw text."""
     if column in SALARY_COLUMNS:
-        ok = raw.isNull() | (raw.rlike(WHOLE_OR_POINT_ZERO) & F.regexp_replace(raw, r"\.0$", "").try_cast("int").isNotNull())
-        return F.when(ok, F.regexp_replace(raw, r"\.0$", "").try_cast("int")), ok
+        whole = F.regexp_replace(raw, r"\.0$", "")
+        value = whole.try_cast("int")
+        return value, raw.isNull() | (raw.rlike(WHOLE_OR_POINT_ZERO) & value.isNotNull())
     if column in INT_COLUMNS:
-        ok = raw.isNull() | (raw.rlike(WHOLE) & raw.try_cast("int").isNotNull())
-        return F.when(ok, raw.try_cast("int")), ok
+        value = raw.try_cast("int")
+        return value, raw.isNull() | (raw.rlike(WHOLE) & value.isNotNull())
     if column in DECIMAL_COLUMNS:
-        ok = raw.isNull() | raw.rlike(DECIMAL)
-        return F.when(ok, raw.try_cast("double")), ok
+        return raw.try_cast("double"), raw.isNull() | raw.rlike(DECIMAL)
     return raw.cast(dtype), F.lit(True)
 
 
@@ -99,17 +110,18 @@ def parse_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
     a field that does not parse as its column's type, goes to quarantine
     with the first reason found.
     """
-    prepared = prepared_lines(lines)
+    prepared = prepared_lines(lines, tuple(f.name for f in schema.fields))
+    raw = prepared.select("source_file", "line_no", "line", "fields", "header", *[_field_for(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
     values, checks = [], []
     for f in schema.fields:
-        value, ok = _typed(f.name, _field_for(f.name), f.dataType)
+        value, ok = _typed(f.name, F.col(f"_raw_{f.name}"), f.dataType)
         values.append(value.alias(f.name))
         checks.append((f.name, ok))
     count_ok = F.size("fields") == F.size("header")
     reason = F.when(~count_ok, F.concat(F.lit("field count "), F.size("fields").cast("string"), F.lit(" != header "), F.size("header").cast("string")))
     for name, ok in checks:
         reason = reason.when(~ok, F.lit(f"unparsable {name}"))
-    tagged = prepared.select("source_file", "line_no", "line", reason.alias("reason"), *values)
+    tagged = raw.select("source_file", "line_no", "line", reason.alias("reason"), *values)
     records = tagged.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields], "source_file", "line_no")
     quarantine = tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
     return records, quarantine
