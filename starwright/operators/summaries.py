@@ -176,23 +176,25 @@ def role_rank_within_industry(enriched: DataFrame) -> DataFrame:
 def exploration_report(cleaned: DataFrame) -> DataFrame:
     """The three notebook summaries as (report, group_value, value).
 
-    One aggregate over (job_status, industry) carries counts and sums; the
-    three reports are then folded from that small table, so the cleaned
-    records are aggregated only once.
+    One aggregate with two grouping sets (per status, per industry) carries
+    the counts and sums, and each result row is expanded into its report
+    rows, so the cleaned records are aggregated once for all three reports.
     """
-    cube = cleaned.groupBy("job_status", "industry").agg(
+    sets = cleaned.groupingSets([["job_status"], ["industry"]], "job_status", "industry").agg(
+        F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("salary_after_ai").cast("double")).alias("salary_sum"),
         F.count("salary_after_ai").alias("salary_n"),
         F.sum("productivity_change_pct").alias("prod_sum"),
     )
-    status = cube.groupBy("job_status").agg(F.sum("n").cast("double").alias("value")).select(
-        F.lit("status_count").alias("report"), F.col("job_status").alias("group_value"), "value"
-    )
-    industry = cube.groupBy("industry").agg(
-        F.try_divide(F.sum("salary_sum"), F.sum("salary_n")).alias("avg_salary_after"),
-        F.try_divide(F.sum("prod_sum"), F.sum("n")).alias("avg_productivity"),
+
+    def row(report: str, group: str, value) -> Column:
+        return F.struct(F.lit(report).alias("report"), F.col(group).alias("group_value"), value.cast("double").alias("value"))
+
+    per_status = F.array(row("status_count", "job_status", F.col("n")))
+    per_industry = F.array(
+        row("avg_salary_after", "industry", F.try_divide(F.col("salary_sum"), F.col("salary_n"))),
+        row("avg_productivity", "industry", F.try_divide(F.col("prod_sum"), F.col("n"))),
     )
-    salary = industry.select(F.lit("avg_salary_after").alias("report"), F.col("industry").alias("group_value"), F.col("avg_salary_after").alias("value"))
-    prod = industry.select(F.lit("avg_productivity").alias("report"), F.col("industry").alias("group_value"), F.col("avg_productivity").alias("value"))
-    return status.unionByName(salary).unionByName(prod)
+    # grouping_id is 1 when industry is rolled up (the per-status set).
+    return sets.select(F.inline(F.when(F.col("_gid") == 1, per_status).otherwise(per_industry)))

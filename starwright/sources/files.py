@@ -8,6 +8,8 @@ content is read), never by local directory walks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +65,22 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     out.write.mode("overwrite").parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], base: str, files: int | None = None) -> None:
-    """Write each named table to ``base/name``, one after another."""
-    for name, df in tables.items():
-        write_table(df, table_path(base, name), files)
+def write_tables(tables: Mapping[str, DataFrame], base: str, files: int | None = None, concurrent: bool = True) -> None:
+    """Write each named table to ``base/name``.
+
+    With ``concurrent``, the writes are submitted as parallel Spark jobs, so
+    small tables (the dimensions) run in the gaps the large one (the fact)
+    leaves instead of waiting for it.  Each write still replaces its folder on
+    its own; the first failure is raised after all writes have finished.
+    """
+    if not concurrent or len(tables) < 2:
+        for name, df in tables.items():
+            write_table(df, table_path(base, name), files)
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write_table, df, table_path(base, name), files) for name, df in tables.items()]
+    for f in futures:
+        f.result()
 
 
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame | None:
@@ -103,6 +117,17 @@ def check_source(spark: SparkSession, uri: str) -> DataFrame:
     return spark.createDataFrame([(int(stats["files"]), int(stats["total_bytes"]), int(rows))], schema)
 
 
+def parquet_files_per_table(spark: SparkSession, base: str, names: Iterable[str]) -> dict[str, int]:
+    """Number of ``*.parquet`` files in each named folder under ``base``, in one listing."""
+    names = sorted(names)
+    listing = list_files(spark, base, "*.parquet")
+    if listing is None:
+        return {n: 0 for n in names}
+    path = F.col("path")
+    counts = listing.agg(*[F.count_if(path.contains(f"/{n}/")).alias(n) for n in names]).first()
+    return {n: int(counts[n] or 0) for n in names}
+
+
 def audit_tables(spark: SparkSession, base: str, expected: Iterable[str], strict: bool = True) -> DataFrame:
     """Parquet data files per expected table folder.
 
@@ -111,10 +136,7 @@ def audit_tables(spark: SparkSession, base: str, expected: Iterable[str], strict
     missing tables are reported with ``present = false``.
     """
     expected = sorted(expected)
-    counts: dict[str, int] = {}
-    for name in expected:
-        listing = list_files(spark, table_path(base, name), "*.parquet")
-        counts[name] = 0 if listing is None else listing.count()
+    counts = parquet_files_per_table(spark, base, expected)
     missing = [n for n in expected if counts[n] == 0]
     if strict and missing:
         raise MissingTablesError(missing)
@@ -123,10 +145,10 @@ def audit_tables(spark: SparkSession, base: str, expected: Iterable[str], strict
 
 
 def table_report(spark: SparkSession, base: str, names: Iterable[str]) -> DataFrame:
-    """Data files and rows read back per stored table."""
-    rows = []
-    for name in sorted(names):
-        listing = list_files(spark, table_path(base, name), "*.parquet")
-        files = 0 if listing is None else listing.count()
-        rows.append((name, files, read_table(spark, base, name).count()))
-    return spark.createDataFrame(rows, "table_name string, data_files bigint, row_count bigint")
+    """Data files and rows read back per stored table (one listing, one counting job)."""
+    names = sorted(names)
+    counts = parquet_files_per_table(spark, base, names)
+    parts = [read_table(spark, base, n).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(n)) for n in names]
+    rows = {r.table_name: r.row_count for r in reduce(DataFrame.unionByName, parts).collect()}
+    data = [(n, counts[n], int(rows[n])) for n in names]
+    return spark.createDataFrame(data, "table_name string, data_files bigint, row_count bigint")
