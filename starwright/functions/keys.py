@@ -1,26 +1,14 @@
-"""Helpers for comparing rows and keys the way the star schema needs.
-
-Nulls are ordinary group members throughout the workforce model, so joins on
-grouping keys must use null-safe equality.
-"""
+"""Helpers for comparing and hashing rows the way the star schema needs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str], right_columns: Sequence[str] | None = None) -> Column:
-    """Join condition where null equals null on every listed column."""
-    right_columns = list(right_columns or columns)
-    conds = [left[a].eqNullSafe(right[b]) for a, b in zip(columns, right_columns)]
-    return reduce(lambda x, y: x & y, conds)
-
-
 def normalized_floats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rewrite floating columns so equal values have one bit pattern.
 

@@ -99,12 +99,6 @@ class StarModel:
     def table_names(self) -> tuple[str, ...]:
         return tuple(sorted([d.name for d in self.dimensions] + [self.fact_name]))
 
-    def dimension(self, name: str) -> Dimension:
-        for d in self.dimensions:
-            if d.name == name:
-                return d
-        raise KeyError(name)
-
 
 DIM_EMPLOYEE = Dimension("dim_employee", ("employee_id", "age", "gender", "education_level"), "employee_id")
 DIM_JOB = Dimension("dim_job", ("job_role", "industry", "years_experience"), "job_role")
@@ -133,7 +127,6 @@ WORKFORCE = StarModel(
     fact_links={"employee": ("employee_id", "dim_employee"), "job": ("job_role", "dim_job"), "ai": ("ai_adoption_level", "dim_ai")},
 )
 
-STAR_TABLES: tuple[str, ...] = WORKFORCE.table_names
 
 # The raw record table as landed: record columns, then load metadata.
 IMPACT_RECORDS_SCHEMA = T.StructType(

@@ -132,11 +132,14 @@ def extend_history(
     linked = pos.join(prev, [key, "_pos"], "left")
     is_first = F.col("_pos") == 1
     starts = F.when(F.col("_phase") == 0, F.lit(0)).when(is_first, F.lit(1)).when(_changed("_p_", "", attributes), F.lit(1)).otherwise(F.lit(0))
-    flagged = linked.withColumn("_start", starts).withColumn("_w", F.col("_base") + F.col("_start"))
-    numbered = running_sum_within_groups(flagged, [key], ["_pos"], weight="_w", out="version_no")
-    opened = numbered.where((F.col("_start") == 1) | (F.col("_phase") == 0)).select(
-        key, F.col("version_no").cast("int").alias("version_no"), *attributes, F.col("extract_date").alias("valid_from")
+    flagged = linked.withColumn("_start", starts)
+    # Only rows that open a version (and each id's continuing version) are numbered:
+    # the continuing version carries its number as weight, every new version adds one.
+    opening = flagged.where((F.col("_start") == 1) | (F.col("_phase") == 0)).withColumn(
+        "_w", F.when(F.col("_phase") == 0, F.col("_base")).otherwise(F.lit(1))
     )
+    numbered = running_sum_within_groups(opening, [key], ["_pos"], weight="_w", out="version_no")
+    opened = numbered.select(key, F.col("version_no").cast("int").alias("version_no"), *attributes, F.col("extract_date").alias("valid_from"))
     following = opened.select(key, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
     # valid_from is an extract date and never null, so a null valid_to marks the last version.
     open_versions = opened.join(following, [key, "version_no"], "left").select(
@@ -146,3 +149,23 @@ def extend_history(
         return open_versions
     closed = history.where(~F.col("is_current")).select(*open_versions.columns)
     return closed.unionByName(open_versions)
+
+
+def status_transitions(records: DataFrame, key: str = "employee_id") -> DataFrame:
+    """Job status changes between consecutive distinct records of each id.
+
+    Each id's distinct (extract_date, loaded_at, job_status, adoption level)
+    rows are ordered in load order; every row after the first forms one
+    transition from the previous row's status.  Counted per (from, to,
+    adoption level of the later row), raw values with null as a value.
+    Positions come from range-partitioned slices, so a hot id is split across
+    tasks; the previous row is an equi-join on (id, position - 1).
+    """
+    order = ["extract_date", "loaded_at", "job_status", "ai_adoption_level"]
+    rows = records.where(F.col(key).isNotNull()).select(key, *order).distinct()
+    pos = running_sum_within_groups(rows, [key], order, out="_pos")
+    prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), F.col("job_status").alias("from_status"))
+    pairs = pos.join(prev, [key, "_pos"])
+    return pairs.groupBy("from_status", F.col("job_status").alias("to_status"), "ai_adoption_level").agg(
+        F.count(F.lit(1)).alias("transitions")
+    )

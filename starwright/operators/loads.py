@@ -46,3 +46,22 @@ def late_extracts(records: DataFrame, allowance_hours: float = 48.0) -> DataFram
         .where(F.col("delay_hours") > F.lit(float(allowance_hours)))
         .select("source_file", "extract_date", "loaded_at", "delay_hours", "rows")
     )
+
+
+def sender_lateness(records: DataFrame, manifest: DataFrame, allowance_hours: float = 48.0) -> DataFrame:
+    """Per sending system: files announced, landed and loaded late, and mean delay.
+
+    Files are reduced to one row each on both sides before the join; a file
+    announced by several senders counts for each of them, and an unannounced
+    file counts under a null sender (as does a file announced without one).
+    """
+    announced = manifest.select("source_file", "sender").distinct().withColumn("_announced", F.lit(True))
+    landed = records.groupBy("source_file").agg(F.min("extract_date").alias("extract_date"), F.min("loaded_at").alias("loaded_at"))
+    landed = landed.withColumn("_delay", delay_hours())
+    joined = announced.join(landed, "source_file", "full_outer")
+    return joined.groupBy("sender").agg(
+        F.count_distinct(F.when(F.col("_announced"), F.col("source_file"))).alias("files_announced"),
+        F.count_distinct(F.when(F.col("_delay").isNotNull(), F.col("source_file"))).alias("files_landed"),
+        F.count_distinct(F.when(F.col("_delay") > F.lit(float(allowance_hours)), F.col("source_file"))).alias("files_late"),
+        F.avg("_delay").alias("mean_delay_hours"),
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators import clean, graph, ordered, trimming
+from starwright.operators import clean, dimensions, graph, ordered, trimming
 from starwright.plans import jobs
 from starwright.plans.reports import CLEANED_CTE
 from starwright.plans.tables import load, work_dir
@@ -145,3 +145,19 @@ SELECT * FROM (SELECT DISTINCT * FROM warehouse_dim_employee w
                WHERE w.EMPLOYEE_ID IS NULL OR w.EMPLOYEE_ID NOT IN (SELECT employee_id FROM latest))
 """
 
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How employees' job status changes between their consecutive records."""
+    return dimensions.status_transitions(_raw(spark, tables_dir))
+
+
+STATUS_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT employee_id, extract_date, loaded_at, job_status, ai_adoption_level
+           FROM impact_records WHERE employee_id IS NOT NULL),
+o AS (SELECT *, lag(job_status) OVER w AS from_status, row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date, loaded_at, job_status ASC NULLS FIRST,
+                                                        ai_adoption_level ASC NULLS FIRST))
+SELECT from_status, job_status AS to_status, ai_adoption_level, count(*) AS transitions
+FROM o WHERE rn > 1 GROUP BY ALL
+"""

@@ -32,8 +32,6 @@ INT_COLUMNS: tuple[str, ...] = ("age", "years_experience", "work_hours_per_week"
 SALARY_COLUMNS: tuple[str, ...] = ("salary_before_ai", "salary_after_ai")
 DECIMAL_COLUMNS: tuple[str, ...] = ("productivity_change_pct",)
 
-QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
-
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop a trailing carriage return, and the byte-order mark of line 1."""

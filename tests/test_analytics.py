@@ -14,6 +14,7 @@ CASES = [
     ("role_industry_components", analytics.role_industry_components, analytics.ROLE_INDUSTRY_COMPONENTS_SQL),
     ("dim_employee_history", analytics.dim_employee_history, analytics.DIM_EMPLOYEE_HISTORY_SQL),
     ("dim_employee_upsert", analytics.dim_employee_upsert, analytics.DIM_EMPLOYEE_UPSERT_SQL),
+    ("status_transitions", analytics.status_transitions, analytics.STATUS_TRANSITIONS_SQL),
 ]
 
 

@@ -87,3 +87,9 @@ def test_stratified_sample_laws(spark, medium):
     weights = {r.job_status: r.sample_weight for r in first.select("job_status", "sample_weight").distinct().collect()}
     assert all(abs(weights[s] - 1 / f) < 1e-9 for s, f in sampling.DEFAULT_STATUS_FRACTIONS.items() if s in weights)
     assert first.where(F.col("job_status").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_sender_lateness_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(quality.sender_lateness_report(spark, tables_dir), quality.SENDER_LATENESS_REPORT_SQL, tables_dir)
