@@ -87,8 +87,11 @@ def exact_quantiles(
     Every group present in ``df`` appears, including groups with no values.
     """
     v = F.col(value)
-    counted = df.where(v.isNotNull() & ~F.isnan(v.cast("double"))).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_sum_within_groups(counted, group_cols, [value], weight="_c", out="_upto", total="_n")
+    # One pass over the input: value counts per group, missing values included so
+    # that groups without any value still appear.  Everything after reads this.
+    counted = materialize(df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
+    present = counted.where(v.isNotNull() & ~F.isnan(v.cast("double")))
+    ranked = running_sum_within_groups(present, group_cols, [value], weight="_c", out="_upto", total="_n")
     first_rank = F.col("_upto") - F.col("_c")
     aggs = [F.max("_n").alias("n")]
     for i, q in enumerate(quantiles):
@@ -97,7 +100,7 @@ def exact_quantiles(
             hit = (first_rank <= idx) & (idx < F.col("_upto"))
             aggs.append(F.max(F.when(hit, v.cast("double"))).alias(f"_{side}{i}"))
     per_group = ranked.groupBy(*group_cols).agg(*aggs)
-    groups = df.select(*group_cols).distinct()
+    groups = counted.select(*group_cols).distinct()
     joined = groups.alias("g").join(
         per_group.alias("p"), reduce(lambda a, b: a & b, [F.col(f"g.{c}").eqNullSafe(F.col(f"p.{c}")) for c in group_cols]), "left"
     )

@@ -39,8 +39,10 @@ def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     v = F.col(value)
-    groups = df.select(*group_cols).distinct()
-    counted = df.where(v.isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
+    # One pass over the input; groups without any value still appear in the result.
+    all_counts = materialize(df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c")), "trim-values")
+    groups = all_counts.select(*group_cols).distinct()
+    counted = all_counts.where(v.isNotNull())
     shift = counted.groupBy(*group_cols).agg(F.min(value).alias("_shift"))
     kept = materialize(_join(counted, shift, group_cols), "trim")
     history = [kept.groupBy(*group_cols).agg(F.sum("_c").alias("_n")).withColumn("_round", F.lit(0))]

@@ -13,6 +13,7 @@ import logging
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,9 +201,15 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, out_base: str, ma
     pending = materialize(pending, "pending-files")
     if not pending.isEmpty():
         todo = join_small(lines, pending, "source_file", "left_semi")
-        records, quarantine = landing.parse_landed_lines(todo)
-        _replace_partitions(records, files.table_path(out_base, "records"))
-        _replace_partitions(quarantine, files.table_path(out_base, "quarantine"))
+        # Both outputs come from one parse; the parsed lines are kept for the second write
+        # (a lost block is parsed again from the same lines).
+        tagged = landing.tag_landed_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records, quarantine = landing.split_tagged(tagged)
+            _replace_partitions(records, files.table_path(out_base, "records"))
+            _replace_partitions(quarantine, files.table_path(out_base, "quarantine"))
+        finally:
+            tagged.unpersist()
         pending.select("source_file", F.current_timestamp().alias("ingested_at")).write.mode("append").parquet(ledger_path)
     return read_ingested(spark, out_base)
 

@@ -100,13 +100,12 @@ def _typed(column: str, raw: Column, dtype: T.DataType) -> tuple[Column, Column]
     return raw.cast(dtype), F.lit(True)
 
 
-def parse_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) from landed lines.
+def tag_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Every record line with its typed record columns and a quarantine reason.
 
-    Records carry the typed record columns (in ``schema`` order), source_file
-    and line_no.  A line whose field count differs from its header's, or with
-    a field that does not parse as its column's type, goes to quarantine
-    with the first reason found.
+    ``reason`` is null for a valid record; otherwise it names the first
+    problem found: a field count that differs from the header's, or a field
+    that does not parse as its column's type.
     """
     prepared = prepared_lines(lines, tuple(f.name for f in schema.fields))
     raw = prepared.select("source_file", "line_no", "line", "fields", "header", *[_field_for(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
@@ -119,12 +118,25 @@ def parse_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
     reason = F.when(~count_ok, F.concat(F.lit("field count "), F.size("fields").cast("string"), F.lit(" != header "), F.size("header").cast("string")))
     for name, ok in checks:
         reason = reason.when(~ok, F.lit(f"unparsable {name}"))
-    tagged = raw.select("source_file", "line_no", "line", reason.alias("reason"), *values)
+    return raw.select("source_file", "line_no", "line", reason.alias("reason"), *values)
+
+
+def split_tagged(tagged: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) from tagged lines."""
     records = tagged.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields], "source_file", "line_no")
     quarantine = tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
     return records, quarantine
 
 
+def parse_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) from landed lines.
+
+    Records carry the typed record columns (in ``schema`` order), source_file
+    and line_no; quarantined lines keep their text and a reason.
+    """
+    return split_tagged(tag_landed_lines(lines, schema), schema)
+
+
 def infer_file_types(lines: DataFrame) -> DataFrame:
     """Per file and header column: 1-based position, name and inferred type.
 

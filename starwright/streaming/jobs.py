@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,9 +117,13 @@ def csv_ingest_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records, quarantine = landing.parse_landed_lines(batch)
-        _replace_partitions(records, files.table_path(out_base, "records"), "source_file")
-        _replace_partitions(quarantine, files.table_path(out_base, "quarantine"), "source_file")
+        tagged = landing.tag_landed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records, quarantine = landing.split_tagged(tagged)
+            _replace_partitions(records, files.table_path(out_base, "records"), "source_file")
+            _replace_partitions(quarantine, files.table_path(out_base, "quarantine"), "source_file")
+        finally:
+            tagged.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
