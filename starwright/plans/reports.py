@@ -311,3 +311,15 @@ def rebalance(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
 
 REBALANCE_SQL = FILL_DEFAULTS_SQL
 
+
+
+def salary_change_by_status_and_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean salary change percent per job status and AI adoption level."""
+    return summaries.salary_change_by(_enriched(spark, tables_dir), ["job_status", "ai_adoption_level"])
+
+
+SALARY_CHANGE_BY_STATUS_AND_ADOPTION_SQL = CLEANED_CTE + """
+SELECT job_status, ai_adoption_level, count(*) AS rows, avg(Salary_Change) AS mean_change,
+       avg(Salary_Change_Percent) AS mean_change_percent
+FROM enriched GROUP BY job_status, ai_adoption_level
+"""

@@ -192,3 +192,27 @@ SELECT 'dim_ai', ai_adoption_level, count(*) FROM (SELECT DISTINCT ai_adoption_l
 GROUP BY ai_adoption_level HAVING count(*) > 1
 """
 
+
+
+def star_with_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with surrogate keys into the three dimensions, status and measures."""
+    return star.keyed_star(_raw(spark, tables_dir))["fact_table"]
+
+
+STAR_WITH_SURROGATE_KEYS_SQL = CLEANED_CTE + """,
+de AS (SELECT row_number() OVER (ORDER BY employee_id NULLS FIRST, age NULLS FIRST, gender NULLS FIRST, education_level NULLS FIRST) AS employee_key, *
+       FROM (SELECT DISTINCT employee_id, age, gender, education_level FROM impact_records)),
+dj AS (SELECT row_number() OVER (ORDER BY job_role NULLS FIRST, industry NULLS FIRST, years_experience NULLS FIRST) AS job_key, *
+       FROM (SELECT DISTINCT job_role, industry, years_experience FROM impact_records)),
+da AS (SELECT row_number() OVER (ORDER BY ai_adoption_level NULLS FIRST, automation_risk NULLS FIRST, upskilling_required NULLS FIRST) AS ai_key, *
+       FROM (SELECT DISTINCT ai_adoption_level, automation_risk, upskilling_required FROM impact_records))
+SELECT de.employee_key, dj.job_key, da.ai_key, e.job_status, e.salary_before_ai, e.salary_after_ai, e.Salary_Change,
+       e.Salary_Change_Percent, e.productivity_change_pct, e.work_hours_per_week
+FROM enriched e
+JOIN de ON e.employee_id IS NOT DISTINCT FROM de.employee_id AND e.age IS NOT DISTINCT FROM de.age
+       AND e.gender IS NOT DISTINCT FROM de.gender AND e.education_level IS NOT DISTINCT FROM de.education_level
+JOIN dj ON e.job_role IS NOT DISTINCT FROM dj.job_role AND e.industry IS NOT DISTINCT FROM dj.industry
+       AND e.years_experience IS NOT DISTINCT FROM dj.years_experience
+JOIN da ON e.ai_adoption_level IS NOT DISTINCT FROM da.ai_adoption_level AND e.automation_risk IS NOT DISTINCT FROM da.automation_risk
+       AND e.upskilling_required IS NOT DISTINCT FROM da.upskilling_required
+"""

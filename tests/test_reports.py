@@ -35,6 +35,7 @@ CASES = [
     ("exploration_report", reports.exploration_report, reports.EXPLORATION_REPORT_SQL),
     ("preview", reports.preview, reports.PREVIEW_SQL),
     ("rebalance", reports.rebalance, reports.REBALANCE_SQL),
+    ("salary_change_by_status_and_adoption", reports.salary_change_by_status_and_adoption, reports.SALARY_CHANGE_BY_STATUS_AND_ADOPTION_SQL),
 ]
 
 

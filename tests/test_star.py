@@ -26,6 +26,7 @@ CASES = [
     ("schema_report", star_plans.schema_report, star_plans.SCHEMA_REPORT_SQL),
     ("star_integrity_check", star_plans.star_integrity_check, star_plans.STAR_INTEGRITY_CHECK_SQL),
     ("dimension_key_conflicts", star_plans.dimension_key_conflicts, star_plans.DIMENSION_KEY_CONFLICTS_SQL),
+    ("star_with_surrogate_keys", star_plans.star_with_surrogate_keys, star_plans.STAR_WITH_SURROGATE_KEYS_SQL),
 ]
 
 
