@@ -4,9 +4,8 @@ A window partitioned by the group key sends every row of a group to one
 task, which fails when one group (a placeholder id, the largest industry)
 holds a large share of the data.  Here the rows are instead range-partitioned
 on (group, order) so a large group is cut into consecutive slices across
-tasks.  Each task numbers its own slice; the per-(task, group) totals form a
-small table (at most one row per group and task) whose exclusive prefix sums
-give every slice its offset.
+tasks.  Each task numbers its own slice; groups that cross a slice boundary
+(at most two per slice) get the sums of their earlier slices as an offset.
 
 The range-partitioned rows are stored to the shared work folder before both
 passes read them, so the slices and their totals come from one materialized
@@ -42,6 +41,12 @@ def running_sum_within_groups(
     ``order_cols`` should make the order total within a group (ties are
     numbered in an arbitrary but consistent way).  ``total`` optionally names
     a column holding the group's sum.  Nulls in group columns form a group.
+
+    Rows are range-partitioned on (group, order) into slices and stored; one
+    window per (slice, group) gives slice-local sums.  Only a group that
+    crosses a slice boundary needs an offset from earlier slices, and there
+    are at most two such (slice, group) pairs per slice, so that offset table
+    is bounded by the slice count and is broadcast to the slices.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -51,25 +56,30 @@ def running_sum_within_groups(
     sliced = df.withColumn("_w", w).repartitionByRange(n, *_ordered(group_cols), *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced, "slices")
 
-    within = Window.partitionBy("_slice", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn("_local", F.sum("_w").over(within))
+    in_slice = Window.partitionBy("_slice", *group_cols)
+    local = sliced.withColumn("_local", F.sum("_w").over(in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    local = local.withColumn("_slice_sum", F.sum("_w").over(in_slice))
 
     per_slice = sliced.groupBy("_slice", *group_cols).agg(F.sum("_w").alias("_slice_sum"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
+    spread = Window.partitionBy(*group_cols)
+    crossing = per_slice.withColumn("_slices", F.count(F.lit(1)).over(spread)).where(F.col("_slices") > 1)
+    before = spread.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = crossing.select(
         F.col("_slice").alias("_o_slice"),
         *[F.col(c).alias(f"_o_{c}") for c in group_cols],
         F.coalesce(F.sum("_slice_sum").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_slice_sum").over(Window.partitionBy(*group_cols)).alias("_group_sum"),
+        F.sum("_slice_sum").over(spread).alias("_group_sum"),
     )
     cond = reduce(
         lambda a, b: a & b,
         [local["_slice"] == offsets["_o_slice"]] + [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in group_cols],
     )
-    joined = local.join(offsets, cond).withColumn(out, F.col("_offset") + F.col("_local"))
+    # At most 2 x slices rows: a proven bound, so the broadcast cannot grow with the data.
+    joined = local.join(F.broadcast(offsets), cond, "left")
+    joined = joined.withColumn(out, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
     if total:
-        joined = joined.withColumn(total, F.col("_group_sum"))
-    return joined.drop("_w", "_slice", "_local", "_o_slice", "_offset", "_group_sum", *[f"_o_{c}" for c in group_cols])
+        joined = joined.withColumn(total, F.coalesce(F.col("_group_sum"), F.col("_slice_sum")))
+    return joined.drop("_w", "_slice", "_local", "_slice_sum", "_o_slice", "_offset", "_group_sum", *[f"_o_{c}" for c in group_cols])
 
 
 def exact_quantiles(
