@@ -169,3 +169,25 @@ def status_transitions(records: DataFrame, key: str = "employee_id") -> DataFram
     return pairs.groupBy("from_status", F.col("job_status").alias("to_status"), "ai_adoption_level").agg(
         F.count(F.lit(1)).alias("transitions")
     )
+
+
+def attribute_drift(records: DataFrame, key: str = "employee_id") -> DataFrame:
+    """Changes between an id's consecutive records that cannot be real.
+
+    Rows are ordered as for the history.  Two kinds are counted: the age
+    falling, and the gender switching between two non-null values.  Per
+    kind: the ids showing it and the consecutive pairs showing it.
+    """
+    order = ["extract_date", "loaded_at", "age", "gender", "education_level"]
+    rows = records.where(F.col(key).isNotNull()).select(key, *order).distinct()
+    pos = running_sum_within_groups(rows, [key], order, out="_pos")
+    prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), F.col("age").alias("_p_age"), F.col("gender").alias("_p_gender"))
+    pairs = pos.join(prev, [key, "_pos"])
+    kinds = F.array_compact(
+        F.array(
+            F.when(F.col("age") < F.col("_p_age"), F.lit("age_decreased")),
+            F.when(F.col("gender") != F.col("_p_gender"), F.lit("gender_changed")),
+        )
+    )
+    flagged = pairs.select(key, F.explode(kinds).alias("drift_kind"))
+    return flagged.groupBy("drift_kind").agg(F.countDistinct(key).alias("employees"), F.count(F.lit(1)).alias("pairs"))

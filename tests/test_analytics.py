@@ -15,6 +15,7 @@ CASES = [
     ("dim_employee_history", analytics.dim_employee_history, analytics.DIM_EMPLOYEE_HISTORY_SQL),
     ("dim_employee_upsert", analytics.dim_employee_upsert, analytics.DIM_EMPLOYEE_UPSERT_SQL),
     ("status_transitions", analytics.status_transitions, analytics.STATUS_TRANSITIONS_SQL),
+    ("attribute_drift_report", analytics.attribute_drift_report, analytics.ATTRIBUTE_DRIFT_REPORT_SQL),
 ]
 
 
