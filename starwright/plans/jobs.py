@@ -27,11 +27,17 @@ log = logging.getLogger(__name__)
 
 
 def read_input(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
-    """The raw record table: Parquet, or CSV with a header and inferred types."""
+    """The raw record table: Parquet, or CSV with a header and inferred types.
+
+    CSV headers name the columns in title case (``Employee_ID``,
+    ``Productivity_Change_%``); they are renamed to the record column names
+    by lower-casing and spelling ``%`` as ``pct``.
+    """
     if fmt == "parquet":
         return spark.read.parquet(uri)
     if fmt == "csv":
-        return files.read_csv(spark, uri)
+        df = files.read_csv(spark, uri)
+        return df.select(*[F.col(f"`{c}`").alias(c.lower().replace("%", "pct")) for c in df.columns])
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
@@ -41,8 +47,8 @@ def run_star_build(spark: SparkSession, input_uri: str, base: str, model: StarMo
     Fails before writing anything if the input is missing, holds no data file,
     or has no rows.
     """
-    checked = files.check_source(spark, input_uri) if fmt == "parquet" else None
-    if checked is not None and checked.first()["rows"] == 0:
+    checked = files.check_source(spark, input_uri, lambda uri: read_input(spark, uri, fmt))
+    if checked.first()["rows"] == 0:
         raise files.MissingInputError(f"input has no rows: {input_uri}")
     raw = read_input(spark, input_uri, fmt)
     tables = star.build_star(raw, model)

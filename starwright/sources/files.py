@@ -7,7 +7,7 @@ content is read), never by local directory walks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -101,10 +101,11 @@ def _data_files(listing: DataFrame) -> DataFrame:
     return listing.where(~name.startswith("_") & ~name.startswith(".") & ~name.endswith(".crc"))
 
 
-def check_source(spark: SparkSession, uri: str) -> DataFrame:
-    """Files and bytes of the input; raises if it is missing or holds no data file.
+def check_source(spark: SparkSession, uri: str, reader: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """Files, bytes and rows of the input; raises if it is missing or holds no data file.
 
-    The row count comes from the Parquet footers through an ordinary count.
+    ``reader`` reads the input for the row count (Parquet by default, where
+    the count comes from the file footers).
     """
     listing = list_files(spark, uri)
     if listing is None:
@@ -112,7 +113,7 @@ def check_source(spark: SparkSession, uri: str) -> DataFrame:
     stats = _data_files(listing).agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes")).first()
     if stats is None or stats["files"] == 0 or stats["total_bytes"] == 0:
         raise MissingInputError(f"input location holds no data: {uri}")
-    rows = spark.read.parquet(uri).count()
+    rows = (reader or spark.read.parquet)(uri).count()
     schema = "files bigint, total_bytes bigint, rows bigint"
     return spark.createDataFrame([(int(stats["files"]), int(stats["total_bytes"]), int(rows))], schema)
 

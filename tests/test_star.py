@@ -96,3 +96,36 @@ def test_integrity_flags_orphans(spark):
     dim = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
     row = checks.link_integrity(fact, dim, "k", "t").first()
     assert (row.fact_rows, row.orphan_rows, row.key_values, row.max_rows_per_key) == (3, 2, 2, 2)
+
+
+def test_star_build_from_csv_extract(spark, small, scratch_dir):
+    raw = spark.read.parquet(os.path.join(small, "impact_records.parquet"))
+    csv_dir = os.path.join(scratch_dir, "csv")
+    title = {c: "_".join(p.capitalize() for p in c.split("_")) for c in raw.columns}
+    title["productivity_change_pct"] = "Productivity_Change_%"
+    # The writer trims outer spaces unless told not to; the extract keeps them.
+    writer = raw.select(*[F.col(c).alias(title[c]) for c in raw.columns[:16]]).write.option("header", "true")
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(csv_dir)
+    counts = jobs.run_star_build(spark, csv_dir, os.path.join(scratch_dir, "star"), fmt="csv")
+    expected = star_plans.star_schema_etl(spark, small)
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_scheduled_refresh_retries_to_one_clean_result(spark, small, scratch_dir, monkeypatch):
+    uri = os.path.join(small, "impact_records.parquet")
+    base = os.path.join(scratch_dir, "wh")
+    real = files.write_tables
+    calls = []
+
+    def flaky(tables, target, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            real({"dim_ai": tables["dim_ai"]}, target)
+            raise RuntimeError("made-up failure after a partial write")
+        return real(tables, target, *args, **kwargs)
+
+    monkeypatch.setattr(files, "write_tables", flaky)
+    report = {r.table_name: r.row_count for r in jobs.scheduled_refresh(spark, uri, base).collect()}
+    assert len(calls) == 2
+    want = {r.table_name: r.row_count for r in star_plans.parquet_sink(spark, small).collect()}
+    assert report == want
