@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starwright.operators.joins import BROADCAST_ROW_LIMIT
 from starwright.sources.workspace import ensure_checkpoint_dir, materialize
 
 
-def _renamed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"_s_{c}") for c in cols], *[c for c in df.columns if c not in cols])
-
-
 def _join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    r = _renamed(right, cols)
+    r = right.select(*[F.col(c).alias(f"_s_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_s_{c}"]) for c in cols])
     return left.join(r, cond, how).drop(*[f"_s_{c}" for c in cols])
 
@@ -29,65 +28,81 @@ def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float
     from the mean; a group stops when a round removes nothing (and then never
     changes again, so rounds run until no group changes).
 
-    Values are first counted per (group, value); a round is then one
-    aggregate of count, sum and sum of squared deviations from a per-group
-    shift (the first value), which keeps the variance exact enough without a
-    second pass, followed by the filter.  Each round's kept values are
-    stored to the shared work folder, so the lineage stays one round deep; the driver only reads
-    the total number of kept values per round.
+    Values are counted per (group, value) once and stored.  A value is kept
+    after round r exactly when it passed the test of every earlier round, so
+    each group's (mean, deviation) pairs so far form a small per-group table,
+    and a round is one aggregate over the stored counts, filtered by all of
+    its group's pairs.  The aggregate returns one row per group (count, sum,
+    and sums of deviations from the group's smallest value, for a stable
+    variance); only these per-group figures reach the driver.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     v = F.col(value)
-    # One pass over the input; groups without any value still appear in the result.
     all_counts = materialize(df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c")), "trim-values")
     groups = all_counts.select(*group_cols).distinct()
     counted = all_counts.where(v.isNotNull())
     shift = counted.groupBy(*group_cols).agg(F.min(value).alias("_shift"))
-    kept = materialize(_join(counted, shift, group_cols), "trim")
-    history = [kept.groupBy(*group_cols).agg(F.sum("_c").alias("_n")).withColumn("_round", F.lit(0))]
-    total = kept.agg(F.sum("_c")).first()[0] or 0
-    for r in range(1, max_rounds + 1):
-        d = v - F.col("_shift")
+    values = materialize(_join(counted, shift, group_cols), "trim")
+
+    key_fields = [df.schema[c] for c in group_cols]
+    bound_type = T.ArrayType(T.StructType([T.StructField("m", T.DoubleType()), T.StructField("s", T.DoubleType())]))
+    bounds_schema = T.StructType([T.StructField(f"_b_{f.name}", f.dataType) for f in key_fields] + [T.StructField("_bounds", bound_type)])
+
+    bounds: dict[tuple, list[tuple[float, float]]] = {}
+    first_n: dict[tuple, int] = {}
+    last_n: dict[tuple, int] = {}
+    last_sum: dict[tuple, float] = {}
+    rounds: dict[tuple, int] = {}
+    d = v - F.col("_shift")
+    for r in range(max_rounds + 1):
+        kept = values
+        if bounds:
+            table = spark.createDataFrame([(*g, list(b)) for g, b in bounds.items()], bounds_schema)
+            cond = reduce(lambda a, b: a & b, [values[c].eqNullSafe(table[f"_b_{c}"]) for c in group_cols])
+            passes = F.forall("_bounds", lambda b: F.abs(v - b["m"]) <= F.lit(float(k)) * b["s"])
+            # One row per group, counted on the driver: broadcast only within the limit.
+            small = F.broadcast(table) if len(bounds) <= BROADCAST_ROW_LIMIT else table
+            kept = values.join(small, cond).where(passes)
         stats = kept.groupBy(*group_cols).agg(
-            F.sum("_c").alias("_n"), F.sum(F.col("_c") * d).alias("_s1"), F.sum(F.col("_c") * d * d).alias("_s2")
-        )
-        stats = stats.select(
-            *group_cols,
-            (F.col("_s1") / F.col("_n")).alias("_dmean"),
-            F.sqrt(F.greatest(F.col("_s2") / F.col("_n") - (F.col("_s1") / F.col("_n")) ** 2, F.lit(0.0))).alias("_sd"),
-        )
-        tagged = _join(kept, stats, group_cols)
-        mean = F.col("_shift") + F.col("_dmean")
-        survivors = tagged.where(F.abs(v - mean) <= F.lit(float(k)) * F.col("_sd")).select(*group_cols, value, "_c", "_shift")
-        survivors = materialize(survivors, "trim")
-        remaining = survivors.agg(F.sum("_c")).first()[0] or 0
-        if remaining == total:
+            F.sum("_c").alias("n"),
+            F.sum(v * F.col("_c")).alias("total"),
+            F.sum(F.col("_c") * d).alias("s1"),
+            F.sum(F.col("_c") * d * d).alias("s2"),
+            F.first("_shift").alias("shift"),
+        ).collect()
+        changed = False
+        for row in stats:
+            g = tuple(row[c] for c in group_cols)
+            n = int(row["n"])
+            if r == 0:
+                first_n[g] = n
+            elif n < last_n[g]:
+                rounds[g] = rounds.get(g, 0) + 1
+                changed = True
+            last_n[g], last_sum[g] = n, float(row["total"])
+            mean_d = row["s1"] / n
+            sd = math.sqrt(max(row["s2"] / n - mean_d**2, 0.0))
+            bounds.setdefault(g, []).append((row["shift"] + mean_d, sd))
+        if r > 0 and not changed:
             break
-        history.append(survivors.groupBy(*group_cols).agg(F.sum("_c").alias("_n")).withColumn("_round", F.lit(r)))
-        kept, total = survivors, remaining
-    counts = reduce(DataFrame.unionByName, history)
-    start = counts.where(F.col("_round") == 0).select(*group_cols, F.col("_n").alias("_start"))
-    rounds = _rounds_per_group(counts, group_cols)
-    final = kept.groupBy(*group_cols).agg(F.sum("_c").alias("kept"), (F.sum(v * F.col("_c")) / F.sum("_c")).alias("mean"))
-    out = _join(_join(_join(groups, start, group_cols, "left"), final, group_cols, "left"), rounds, group_cols, "left")
-    kept_n = F.coalesce(F.col("kept"), F.lit(0)).cast("bigint")
-    return out.select(
+    out_schema = T.StructType(
+        [T.StructField(f"_o_{f.name}", f.dataType) for f in key_fields]
+        + [
+            T.StructField("kept", T.LongType()),
+            T.StructField("removed", T.LongType()),
+            T.StructField("rounds", T.IntegerType()),
+            T.StructField("mean", T.DoubleType()),
+        ]
+    )
+    rows = [(*g, last_n[g], first_n[g] - last_n[g], rounds.get(g, 0), last_sum[g] / last_n[g]) for g in first_n]
+    result = spark.createDataFrame(rows, out_schema)
+    cond = reduce(lambda a, b: a & b, [groups[c].eqNullSafe(result[f"_o_{c}"]) for c in group_cols])
+    joined = groups.join(result, cond, "left")
+    return joined.select(
         *group_cols,
-        kept_n.alias("kept"),
-        (F.coalesce(F.col("_start"), F.lit(0)) - kept_n).cast("bigint").alias("removed"),
-        F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds"),
+        F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
+        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
+        F.coalesce("rounds", F.lit(0)).cast("int").alias("rounds"),
         "mean",
     )
-
-
-def _rounds_per_group(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Rounds in which a group's kept count fell.
-
-    ``counts`` holds every group's kept count after each round.  Counts only
-    fall, and a group never loses all its values (some value always lies
-    within one deviation of the mean), so the rounds that removed something
-    are the distinct counts minus one.
-    """
-    per_group = counts.groupBy(*group_cols).agg(F.countDistinct("_n").alias("_distinct_counts"))
-    return per_group.select(*group_cols, (F.col("_distinct_counts") - F.lit(1)).alias("rounds"))
