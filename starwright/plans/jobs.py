@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -138,17 +139,19 @@ def publish_star(
     """
     model = warehouse.column_model(model_rows)
     warehouse.create_namespace(spark, namespace)
-    staged: dict[str, str] = {}
-    for target, columns in sorted(model.items()):
+
+    def stage(target: str) -> str:
+        columns = model[target]
         src = files.read_table(spark, base, warehouse.STAR_SOURCES[target])
         flagged = warehouse.conform(src, columns).withColumn("_rejected", warehouse.too_long(columns))
         path = files.table_path(staging, f"staged/{target}")
         flagged.write.mode("overwrite").partitionBy("_rejected").parquet(path)
-        staged[target] = path
-    report = []
-    for target, columns in sorted(model.items()):
+        return path
+
+    def load(target: str, path: str) -> tuple:
+        columns = model[target]
         # Partition values read back as text; the flag is restored to a boolean.
-        rows = spark.read.parquet(staged[target]).withColumn("_rejected", F.col("_rejected").cast("boolean"))
+        rows = spark.read.parquet(path).withColumn("_rejected", F.col("_rejected").cast("boolean"))
         counts = rows.groupBy("_rejected").count().collect()
         total = sum(r["count"] for r in counts)
         rejected = sum(r["count"] for r in counts if r["_rejected"])
@@ -157,7 +160,15 @@ def publish_star(
         warehouse.replace_table(spark, namespace, target, columns)
         warehouse.load_table(rows.where(~F.col("_rejected")).drop("_rejected"), name)
         target_rows = warehouse.count_rows(spark, name)
-        report.append((target, total, rejected, total - rejected, target_rows, target_rows == total - rejected))
+        return (target, total, rejected, total - rejected, target_rows, target_rows == total - rejected)
+
+    targets = sorted(model)
+    # Every table is staged and checked before any target is touched; the
+    # tables are independent, so each phase runs its four jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        staged = dict(zip(targets, pool.map(stage, targets)))
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        report = list(pool.map(lambda t: load(t, staged[t]), targets))
     schema = "target_table string, source_rows bigint, rejected_rows bigint, loaded_rows bigint, target_rows bigint, matched boolean"
     return spark.createDataFrame(report, schema)
 
