@@ -56,3 +56,21 @@ def test_merge_is_idempotent(spark):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(
         [("E1", 32, "F", "MA"), ("E2", 20, None, "BA"), ("E9", 50, "M", "MA"), (None, 1, None, None)], key=str
     )
+
+
+def test_groups_without_values_still_report(spark):
+    from starwright.operators import trimming
+
+    df = spark.createDataFrame([("a", None), ("b", None)], "g string, v double")
+    q = {r.g: (r.n, r.q) for r in ordered.exact_quantiles(df, ["g"], "v", [0.5], ["q"]).collect()}
+    assert q == {"a": (0, None), "b": (0, None)}
+    t = {r.g: (r.kept, r.removed, r.rounds, r.mean) for r in trimming.trimmed_means(df, ["g"], "v").collect()}
+    assert t == {"a": (0, 0, 0, None), "b": (0, 0, 0, None)}
+
+
+def test_trimming_removes_a_far_outlier_in_rounds(spark):
+    from starwright.operators import trimming
+
+    values = [("g", float(x)) for x in [10, 11, 9, 10, 12, 8, 10, 11, 9, 10] * 3] + [("g", 1000.0)]
+    row = trimming.trimmed_means(spark.createDataFrame(values, "g string, v double"), ["g"], "v").first()
+    assert row.removed >= 1 and row.rounds >= 1 and abs(row.mean - 10.0) < 0.5
