@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a small side that may be copied to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Rows of a small side that may be copied to every task.  The small sides
+# here are one row per file or per group (a few hundred bytes each), so the
+# copy stays within tens of megabytes.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Column | list[str], how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
