@@ -69,6 +69,9 @@ FILL_DEFAULTS: dict[str, object] = {"job_satisfaction": 0, "productivity_change_
 # The job status values the business reports on, spelled exactly.
 STATUS_VALUES: tuple[str, ...] = ("Unchanged", "Modified", "Replaced")
 
+# Education levels from lowest to highest, spelled exactly; other spellings have no rank.
+EDUCATION_ORDER: tuple[str, ...] = ("High School", "Associate", "Bachelor", "Master", "PhD")
+
 
 @dataclass(frozen=True)
 class Dimension:

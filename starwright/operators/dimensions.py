@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.model import EDUCATION_ORDER
 from starwright.operators.ordered import running_sum_within_groups
 
 EMPLOYEE_ATTRIBUTES: tuple[str, ...] = ("age", "gender", "education_level")
@@ -174,19 +175,24 @@ def status_transitions(records: DataFrame, key: str = "employee_id") -> DataFram
 def attribute_drift(records: DataFrame, key: str = "employee_id") -> DataFrame:
     """Changes between an id's consecutive records that cannot be real.
 
-    Rows are ordered as for the history.  Two kinds are counted: the age
-    falling, and the gender switching between two non-null values.  Per
+    Rows are ordered as for the history.  Three kinds are counted: the age
+    falling, the gender switching between two non-null values, and the
+    education level falling (both levels among the ranked spellings).  Per
     kind: the ids showing it and the consecutive pairs showing it.
     """
     order = ["extract_date", "loaded_at", "age", "gender", "education_level"]
     rows = records.where(F.col(key).isNotNull()).select(key, *order).distinct()
+    rows = rows.withColumn("_edu", F.array_position(F.array(*[F.lit(x) for x in EDUCATION_ORDER]), F.col("education_level")))
     pos = running_sum_within_groups(rows, [key], order, out="_pos")
-    prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), F.col("age").alias("_p_age"), F.col("gender").alias("_p_gender"))
+    prev = pos.select(
+        key, (F.col("_pos") + 1).alias("_pos"), F.col("age").alias("_p_age"), F.col("gender").alias("_p_gender"), F.col("_edu").alias("_p_edu")
+    )
     pairs = pos.join(prev, [key, "_pos"])
     kinds = F.array_compact(
         F.array(
             F.when(F.col("age") < F.col("_p_age"), F.lit("age_decreased")),
             F.when(F.col("gender") != F.col("_p_gender"), F.lit("gender_changed")),
+            F.when((F.col("_edu") > 0) & (F.col("_p_edu") > 0) & (F.col("_edu") < F.col("_p_edu")), F.lit("education_fell")),
         )
     )
     flagged = pairs.select(key, F.explode(kinds).alias("drift_kind"))

@@ -164,17 +164,20 @@ FROM o WHERE rn > 1 GROUP BY ALL
 
 
 def attribute_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employees whose age falls or gender switches between consecutive records."""
+    """Employees whose age or education falls, or gender switches, between consecutive records."""
     return dimensions.attribute_drift(_raw(spark, tables_dir))
 
 
 ATTRIBUTE_DRIFT_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT employee_id, extract_date, loaded_at, age, gender, education_level
            FROM impact_records WHERE employee_id IS NOT NULL),
-o AS (SELECT *, lag(age) OVER w AS pa, lag(gender) OVER w AS pg, row_number() OVER w AS rn
-      FROM r WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date, loaded_at, age ASC NULLS FIRST,
+e AS (SELECT *, CASE education_level WHEN 'High School' THEN 1 WHEN 'Associate' THEN 2 WHEN 'Bachelor' THEN 3
+                     WHEN 'Master' THEN 4 WHEN 'PhD' THEN 5 END AS edu FROM r),
+o AS (SELECT *, lag(age) OVER w AS pa, lag(gender) OVER w AS pg, lag(edu) OVER w AS pe, row_number() OVER w AS rn
+      FROM e WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date, loaded_at, age ASC NULLS FIRST,
                                                         gender ASC NULLS FIRST, education_level ASC NULLS FIRST)),
 k AS (SELECT employee_id, 'age_decreased' AS drift_kind FROM o WHERE rn > 1 AND age < pa
-      UNION ALL SELECT employee_id, 'gender_changed' FROM o WHERE rn > 1 AND gender <> pg)
+      UNION ALL SELECT employee_id, 'gender_changed' FROM o WHERE rn > 1 AND gender <> pg
+      UNION ALL SELECT employee_id, 'education_fell' FROM o WHERE rn > 1 AND edu < pe)
 SELECT drift_kind, count(DISTINCT employee_id) AS employees, count(*) AS pairs FROM k GROUP BY drift_kind
 """
