@@ -160,3 +160,19 @@ def test_dimension_scan_reads_only_its_columns(spark, small):
 
 def test_record_columns_are_the_first_sixteen():
     assert [f.name for f in IMPACT_RECORDS_SCHEMA.fields][:16] == list(RECORD_COLUMNS)
+
+
+def test_declared_csv_schema_rejects_a_reordered_header(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    path = os.path.join(scratch_dir, "reordered.csv")
+    with open(path, "w") as fh:
+        # Made-up extract whose header lists the columns in another order.
+        fh.write("Age,Employee_ID\n30,E1\n")
+    schema = T.StructType([T.StructField("Employee_ID", T.StringType()), T.StructField("Age", T.IntegerType())])
+    with pytest.raises(Exception):
+        files.read_csv(spark, path, schema).collect()
+    good = os.path.join(scratch_dir, "ordered.csv")
+    with open(good, "w") as fh:
+        fh.write("Employee_ID,Age\nE1,30\n")
+    assert files.read_csv(spark, good, schema).collect()[0].Age == 30
