@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.model import EDUCATION_ORDER
-from starwright.operators.ordered import running_sum_within_groups
+from starwright.operators.ordered import running_sum_over_slices, running_sum_within_groups, slice_by_range
 
 EMPLOYEE_ATTRIBUTES: tuple[str, ...] = ("age", "gender", "education_level")
 PUBLISHED_NAMES: dict[str, str] = {
@@ -104,7 +104,7 @@ def extend_history(
     newer row differs, in which case it is closed.  Closed versions are never
     touched.
 
-    Positions within an id come from :func:`running_sum_within_groups`, which
+    Positions within an id come from range-partitioned slices (:mod:`ordered`), which
     splits a large id across tasks; the previous row is then found by an
     equi-join on (id, position - 1), which spreads a large id by position.
     """
@@ -128,7 +128,8 @@ def extend_history(
         seq = current.unionByName(new_rows)
     else:
         seq = new_rows
-    pos = running_sum_within_groups(seq, [key], order_cols, out="_pos")
+    # Slice once; the numbering of version rows below reuses these slices.
+    pos = running_sum_over_slices(slice_by_range(seq, [key], order_cols), [key], order_cols, out="_pos")
     prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), *[F.col(a).alias(f"_p_{a}") for a in attributes])
     linked = pos.join(prev, [key, "_pos"], "left")
     is_first = F.col("_pos") == 1
@@ -139,7 +140,7 @@ def extend_history(
     opening = flagged.where((F.col("_start") == 1) | (F.col("_phase") == 0)).withColumn(
         "_w", F.when(F.col("_phase") == 0, F.col("_base")).otherwise(F.lit(1))
     )
-    numbered = running_sum_within_groups(opening, [key], ["_pos"], weight="_w", out="version_no")
+    numbered = running_sum_over_slices(opening, [key], ["_pos"], weight="_w", out="version_no")
     opened = numbered.select(key, F.col("version_no").cast("int").alias("version_no"), *attributes, F.col("extract_date").alias("valid_from"))
     following = opened.select(key, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
     # valid_from is an extract date and never null, so a null valid_to marks the last version.

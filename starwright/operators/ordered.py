@@ -48,14 +48,34 @@ def running_sum_within_groups(
     are at most two such (slice, group) pairs per slice, so that offset table
     is bounded by the slice count and is broadcast to the slices.
     """
+    sliced = slice_by_range(df, group_cols, order_cols, partitions)
+    return running_sum_over_slices(sliced, group_cols, order_cols, weight, out, total).drop("_slice")
+
+
+def slice_by_range(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (group, order), stored, with their slice id in ``_slice``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = (F.col(weight) if weight else F.lit(1)).cast("bigint")
-    order = _ordered(order_cols)
-    sliced = df.withColumn("_w", w).repartitionByRange(n, *_ordered(group_cols), *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced, "slices")
+    sliced = df.repartitionByRange(n, *_ordered(group_cols), *_ordered(order_cols)).withColumn("_slice", F.spark_partition_id())
+    return materialize(sliced, "slices")
+
 
+def running_sum_over_slices(
+    sliced: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    weight: str | None = None,
+    out: str = "running",
+    total: str | None = None,
+) -> DataFrame:
+    """Running sums over rows that already carry the slice ids of :func:`slice_by_range`.
+
+    Any subset of sliced rows may be summed again this way (in the same
+    order) without slicing anew; ``_slice`` is kept on the output.
+    """
+    order = _ordered(order_cols)
+    sliced = sliced.withColumn("_w", (F.col(weight) if weight else F.lit(1)).cast("bigint"))
     in_slice = Window.partitionBy("_slice", *group_cols)
     local = sliced.withColumn("_local", F.sum("_w").over(in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = local.withColumn("_slice_sum", F.sum("_w").over(in_slice))
@@ -79,7 +99,7 @@ def running_sum_within_groups(
     joined = joined.withColumn(out, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
     if total:
         joined = joined.withColumn(total, F.coalesce(F.col("_group_sum"), F.col("_slice_sum")))
-    return joined.drop("_w", "_slice", "_local", "_slice_sum", "_o_slice", "_offset", "_group_sum", *[f"_o_{c}" for c in group_cols])
+    return joined.drop("_w", "_local", "_slice_sum", "_o_slice", "_offset", "_group_sum", *[f"_o_{c}" for c in group_cols])
 
 
 def exact_quantiles(
