@@ -11,6 +11,8 @@ import numpy as np
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: For comparing prose: ASCII punctuation separates words as well.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _U = np.uint64
 
 
@@ -36,10 +38,10 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end offsets of the words in UTF-8 text."""
+def word_spans(data: bytes, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offsets of the words in UTF-8 text; ``between`` says which bytes separate them."""
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[np.frombuffer(data, np.uint8)]
+    inside[1:-1] = ~between[np.frombuffer(data, np.uint8)]
     step = np.diff(inside)
     return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
 
