@@ -66,7 +66,7 @@ def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     wanted = seen.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "start", "length", "is_first")).alias("wanted"))
     body = lambda lines: F.transform("wanted", lambda c: F.struct(c["hash"], c["start"], c["length"], c["is_first"], F.array_join(F.slice(lines, c["start"], c["length"]), "\n").alias("body")))
     bodies = known.join(wanted, "doc_id").select("doc_id", F.explode(bind(F.split("text", "\n"), body)).alias("c")).select("doc_id", "c.*")
-    bodies = materialize(bodies, "chunk-texts")
+    # Not stored: in one query both joins with the texts read the same shuffled copy of them.
     first = bodies.where("is_first").select("hash", "body").distinct()
     same = bodies.where("not is_first").join(first, ["hash", "body"])
     removed = same.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("removed"))
