@@ -170,7 +170,7 @@ def _midpoint_links(crowded: DataFrame, distance: int) -> DataFrame:
     """Links among fingerprints that share crowded keys, without comparing pairs."""
     if distance != 3:
         raise ValueError("crowded keys are only linked at a distance of three bits")
-    bit = lambda i: F.shiftleft(F.lit(1).cast("long"), i)
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i)
     flips = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.transform(F.sequence(i, F.lit(63)), lambda j: F.struct((i == j).alias("near"), bit(i).bitwiseOR(bit(j)).alias("flip")))))
     all_flips = F.concat(F.array(F.struct(F.lit(True).alias("near"), F.lit(0).cast("long").alias("flip"))), flips)
     named = crowded.select("fingerprint", F.explode(all_flips).alias("m")).select("fingerprint", "m.near", F.col("fingerprint").bitwiseXOR(F.col("m.flip")).alias("midpoint"))
