@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def _join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "in
     return left.join(r, cond, how).drop(*[f"_s_{c}" for c in cols])
 
 
-def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
+def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
     """Per group: kept and removed counts, trimming rounds and the mean of kept values.
 
     Each round computes the mean and population standard deviation of a
@@ -55,7 +56,7 @@ def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float
     last_sum: dict[tuple, float] = {}
     rounds: dict[tuple, int] = {}
     d = v - F.col("_shift")
-    for r in range(max_rounds + 1):
+    for r in count():
         kept = values
         if bounds:
             table = spark.createDataFrame([(*g, list(b)) for g, b in bounds.items()], bounds_schema)

@@ -17,8 +17,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starwright.model import RECORD_COLUMNS, WORKFORCE, StarModel
+from starwright.model import RECORD_COLUMNS, RECORD_SCHEMA, WORKFORCE, StarModel
 from starwright.operators import clean, dimensions, star
 from starwright.operators.joins import join_small
 from starwright.sources import files, landing, warehouse
@@ -196,9 +197,10 @@ def _replace_partitions(df: DataFrame, path: str, column: str = "source_file") -
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
 
     Re-running the write for the same files therefore replaces their rows
-    instead of adding a second copy.
+    instead of adding a second copy.  Rows are first gathered by partition, and
+    large partitions split, so a run writes few files for each.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def ingest_landed_files(spark: SparkSession, lines: DataFrame, out_base: str, max_files: int | None = None) -> DataFrame:
@@ -233,7 +235,9 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, out_base: str, ma
 
 def read_ingested(spark: SparkSession, out_base: str) -> DataFrame:
     """Valid records ingested under ``out_base``, in record-column order."""
-    return spark.read.parquet(files.table_path(out_base, "records")).select(*RECORD_COLUMNS, "source_file", "line_no")
+    # Declared, so that a file named like a number stays text and a table without rows can be read.
+    schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("line_no", T.LongType()), T.StructField("source_file", T.StringType())])
+    return spark.read.schema(schema).parquet(files.table_path(out_base, "records")).select(*RECORD_COLUMNS, "source_file", "line_no")
 
 
 def load_new_extracts(spark: SparkSession, records: DataFrame, out_base: str, max_files: int | None = None) -> DataFrame:

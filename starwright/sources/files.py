@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,31 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None,
     return reader.schema(schema).option("enforceSchema", "false").csv(uri)
 
 
+def read_csv_by_header(spark: SparkSession, uri: str) -> DataFrame:
+    """Read CSV files whose headers may differ, each value under its own file's column name.
+
+    Files with the same header are read together with inferred types; a column
+    that is numeric in all of them is a double where they disagree, and a string
+    otherwise.  A column that a file lacks is null in its rows.
+    """
+    lines = spark.read.text(uri).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("n"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    alike = first.groupBy(F.regexp_replace("header", "[\\uFEFF\\r]", "").alias("header")).agg(F.collect_list("file").alias("files")).orderBy("header")
+    parts = []
+    for row in alike.collect():
+        part = spark.read.option("header", "true").option("inferSchema", "true").option("basePath", uri).csv([unquote(f) for f in row["files"]])
+        parts.append(part.toDF(*[c.strip("\ufeff\r") for c in part.columns]))
+    if not parts:
+        return read_csv(spark, uri)
+    kinds: dict[str, set[str]] = {}
+    for part in parts:
+        for name, kind in part.dtypes:
+            kinds.setdefault(name, set()).add(kind)
+    common = {n: next(iter(k)) if len(k) == 1 else "double" if k <= {"int", "bigint", "double"} else "string" for n, k in kinds.items()}
+    typed = [part.select(*[F.col(f"`{c}`").cast(common[c]).alias(c) for c in part.columns]) for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A stored table: every Parquet data file of its folder, markers ignored."""
     return spark.read.parquet(table_path(base, name))

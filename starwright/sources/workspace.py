@@ -2,25 +2,26 @@
 
 Intermediate tables and checkpoints go under the location the cluster names
 in ``spark.checkpoint.dir``, which every executor can read, so a lost
-executor loses nothing.  Only where that setting is absent, as on a laptop or
-in tests, a fresh local folder is made and registered as the checkpoint
-location.
+executor loses nothing.  Where that setting is absent they go under the
+warehouse, which executors share as well; on a cluster a warehouse on the
+machine's own disk is refused.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint location; a new local folder only if none is set."""
+    """The shared checkpoint location; a folder under the warehouse if none is set."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="starwright-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if root.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
