@@ -139,7 +139,8 @@ def allocate(n: int, together: np.ndarray, distance: int = 3) -> Plan:
     in the product of (agree_j + x).  A part with threshold t costs an index
     row per fingerprint and mask, and its expected candidate pairs.
     """
-    p = np.diag(together) / max(n, 1)
+    n = max(n, 1)  # an empty table must not make every division look free
+    p = np.diag(together) / n
     agree = p * p + (1 - p) * (1 - p)
     best = None
     for m in range(1, distance + 2):
