@@ -59,15 +59,17 @@ def stated_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return fits
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.6, min_urls: int = 10) -> DataFrame:
     """Token combinations that imply a bad URL: (tokens, confidence, support).
 
-    ``labelled`` has ``tokens`` and a boolean ``bad``.
+    ``labelled`` has ``tokens`` and a boolean ``bad``.  A rule rests on at least
+    ``min_urls`` labelled URLs, whatever share of all that is.
     """
     baskets = labelled.where(F.col("bad").isNotNull()).select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    if baskets.isEmpty():
+    known = baskets.count()
+    if known < min_urls:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / known), minConfidence=min_confidence).fit(baskets)
     implied = model.associationRules.where(F.col("consequent")[0] == BAD)
     return implied.select(F.col("antecedent").alias("tokens"), "confidence", "support")
 
