@@ -218,7 +218,15 @@ def _hex(value: Column) -> Column:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents with the smallest id of each near-duplicate group, all columns unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, the one with the smallest id, all columns unchanged.
+
+    Rows without a doc_id cannot be told apart and all stay.  Of rows that repeat
+    both id and text one stays.
+    """
+    groups = near_duplicate_groups(docs.where(F.col("doc_id").isNotNull()), shingle_words, distance)
+    kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count(), "group-representatives")
+    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
+    repeated = kept.where("count > 1")
+    if not repeated.isEmpty():
+        once = once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)

@@ -89,6 +89,15 @@ def test_fingerprints_and_groups_match_brute_force(docs, corpus):
         assert group == min(reach)
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Made-up rows: copies, a repeated row, one id with two texts, and rows without an id.
+    rows = [(1, "one two three four"), (2, "one two three four"), (3, "five six seven"), (3, "five six seven"), (3, "eight nine ten"), (None, "lone text here"), (None, "five six seven")]
+    table = spark.createDataFrame([(i, t, n, "x") for n, (i, t) in enumerate(rows)], "doc_id long, text string, count int, fingerprint string")
+    kept = simhash.keep_one_per_group(table)
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted((i or 0, t) for i, t in {*rows[:1], *rows[2:]})
+
+
 def test_crowded_keys_link_the_same_fingerprints(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(-(2**62), 2**62, 4)
