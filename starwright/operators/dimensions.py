@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.model import EDUCATION_ORDER
-from starwright.operators.ordered import running_sum_over_slices, running_sum_within_groups, slice_by_range
+from starwright.operators.joins import join_small
+from starwright.operators.ordered import running_sum_over_slices, slice_by_range, with_neighbour
+from starwright.sources.workspace import materialize
 
 EMPLOYEE_ATTRIBUTES: tuple[str, ...] = ("age", "gender", "education_level")
 PUBLISHED_NAMES: dict[str, str] = {
@@ -81,21 +83,28 @@ def merge_latest(target: DataFrame, latest: DataFrame, key: str = "employee_id")
     return latest.select(*target.columns).unionByName(kept)
 
 
-def _changed(prev: str, cur: str, attributes: Sequence[str]):
-    diffs = [~F.col(f"{prev}{a}").eqNullSafe(F.col(f"{cur}{a}")) for a in attributes]
-    out = diffs[0]
-    for d in diffs[1:]:
-        out = out | d
-    return out
+def late_ids(earlier: DataFrame, records: DataFrame, key: str = "employee_id", attributes: Sequence[str] = EMPLOYEE_ATTRIBUTES) -> DataFrame:
+    """Ids with a new record that belongs before one of their earlier records.
+
+    Only earlier records from the first new extract date on can follow a new
+    one, so the scan of the earlier records is filtered by date.
+    """
+    place = F.struct("extract_date", "loaded_at", *attributes)
+    since = records.agg(F.min("extract_date")).first()[0]
+    first_new = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(place).alias("_first"))
+    followed = earlier.where(F.col(key).isNotNull() & (F.col("extract_date") >= F.lit(since).cast("date")))
+    last_earlier = followed.groupBy(key).agg(F.max(place).alias("_last"))
+    return first_new.join(last_earlier, key).where(F.col("_first") < F.col("_last")).select(key)
 
 
 def extend_history(
     history: DataFrame | None,
     records: DataFrame,
+    earlier: DataFrame | None = None,
     key: str = "employee_id",
     attributes: Sequence[str] = EMPLOYEE_ATTRIBUTES,
 ) -> DataFrame:
-    """Versioned attribute history, extended with newer records.
+    """Versioned attribute history, extended with more records.
 
     Rows per id are ordered by extract_date, loaded_at, then the attributes
     (nulls first); a row whose attributes differ from the previous row's
@@ -104,18 +113,23 @@ def extend_history(
     newer row differs, in which case it is closed.  Closed versions are never
     touched.
 
-    Positions within an id come from range-partitioned slices (:mod:`ordered`), which
-    splits a large id across tasks; the previous row is then found by an
-    equi-join on (id, position - 1), which spreads a large id by position.
+    ``earlier`` holds the records that ``history`` was built from.  An id with
+    a late record, one that belongs before an earlier one, is built anew from
+    all its records; a late record may split a version that was closed.
+    Without ``earlier``, records must come in order.
+
+    Positions come from range-partitioned slices (:mod:`ordered`), which split
+    a large id across tasks.
     """
     order_cols = ["_phase", "extract_date", "loaded_at", *attributes]
-    new_rows = (
-        records.where(F.col(key).isNotNull())
-        .select(key, "extract_date", "loaded_at", *attributes)
-        .distinct()
-        .withColumn("_phase", F.lit(1))
-        .withColumn("_base", F.lit(0))
-    )
+    fields = [key, "extract_date", "loaded_at", *attributes]
+    new_rows = records.where(F.col(key).isNotNull()).select(*fields)
+    if history is not None and earlier is not None:
+        late = materialize(late_ids(earlier, records, key, attributes), "late-ids")
+        if not late.isEmpty():
+            new_rows = new_rows.unionByName(join_small(earlier.select(*fields), late, [key], "left_semi"))
+            history = join_small(history, late, [key], "left_anti")
+    seq = new_rows.distinct().withColumn("_phase", F.lit(1)).withColumn("_weight", F.lit(1))
     if history is not None:
         current = history.where(F.col("is_current")).select(
             key,
@@ -123,29 +137,22 @@ def extend_history(
             F.lit(None).cast("timestamp").alias("loaded_at"),
             *attributes,
             F.lit(0).alias("_phase"),
-            F.col("version_no").alias("_base"),
+            F.col("version_no").alias("_weight"),
         )
-        seq = current.unionByName(new_rows)
-    else:
-        seq = new_rows
-    # Slice once; the numbering of version rows below reuses these slices.
-    pos = running_sum_over_slices(slice_by_range(seq, [key], order_cols), [key], order_cols, out="_pos")
-    prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), *[F.col(a).alias(f"_p_{a}") for a in attributes])
-    linked = pos.join(prev, [key, "_pos"], "left")
-    is_first = F.col("_pos") == 1
-    starts = F.when(F.col("_phase") == 0, F.lit(0)).when(is_first, F.lit(1)).when(_changed("_p_", "", attributes), F.lit(1)).otherwise(F.lit(0))
-    flagged = linked.withColumn("_start", starts)
-    # Only rows that open a version (and each id's continuing version) are numbered:
-    # the continuing version carries its number as weight, every new version adds one.
-    opening = flagged.where((F.col("_start") == 1) | (F.col("_phase") == 0)).withColumn(
-        "_w", F.when(F.col("_phase") == 0, F.col("_base")).otherwise(F.lit(1))
-    )
-    numbered = running_sum_over_slices(opening, [key], ["_pos"], weight="_w", out="version_no")
-    opened = numbered.select(key, F.col("version_no").cast("int").alias("version_no"), *attributes, F.col("extract_date").alias("valid_from"))
-    following = opened.select(key, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
-    # valid_from is an extract date and never null, so a null valid_to marks the last version.
-    open_versions = opened.join(following, [key, "version_no"], "left").select(
-        key, "version_no", *attributes, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+        seq = current.unionByName(seq)
+    rows = with_neighbour(slice_by_range(seq, [key], order_cols), [key], order_cols, attributes, "_previous")
+    # Only rows that open a version are kept and numbered, an id's continuing version
+    # among them: it carries its number as weight, every new version adds one.
+    opening = rows.where(~F.col("_previous").eqNullSafe(F.struct(*attributes))).drop("_previous")
+    opening = materialize(opening, "versions")
+    numbered = running_sum_over_slices(opening, [key], order_cols, weight="_weight", out="version_no")
+    open_versions = with_neighbour(numbered, [key], order_cols, ["extract_date"], "_next", following=True).select(
+        key,
+        F.col("version_no").cast("int").alias("version_no"),
+        *attributes,
+        F.col("extract_date").alias("valid_from"),
+        F.col("_next.extract_date").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
     )
     if history is None:
         return open_versions
@@ -160,15 +167,13 @@ def status_transitions(records: DataFrame, key: str = "employee_id") -> DataFram
     rows are ordered in load order; every row after the first forms one
     transition from the previous row's status.  Counted per (from, to,
     adoption level of the later row), raw values with null as a value.
-    Positions come from range-partitioned slices, so a hot id is split across
-    tasks; the previous row is an equi-join on (id, position - 1).
+    The previous row comes from range-partitioned slices, so a hot id is split
+    across tasks.
     """
     order = ["extract_date", "loaded_at", "job_status", "ai_adoption_level"]
     rows = records.where(F.col(key).isNotNull()).select(key, *order).distinct()
-    pos = running_sum_within_groups(rows, [key], order, out="_pos")
-    prev = pos.select(key, (F.col("_pos") + 1).alias("_pos"), F.col("job_status").alias("from_status"))
-    pairs = pos.join(prev, [key, "_pos"])
-    return pairs.groupBy("from_status", F.col("job_status").alias("to_status"), "ai_adoption_level").agg(
+    pairs = with_neighbour(slice_by_range(rows, [key], order), [key], order, ["job_status"], "_previous").where(F.col("_previous").isNotNull())
+    return pairs.groupBy(F.col("_previous.job_status").alias("from_status"), F.col("job_status").alias("to_status"), "ai_adoption_level").agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
@@ -184,16 +189,12 @@ def attribute_drift(records: DataFrame, key: str = "employee_id") -> DataFrame:
     order = ["extract_date", "loaded_at", "age", "gender", "education_level"]
     rows = records.where(F.col(key).isNotNull()).select(key, *order).distinct()
     rows = rows.withColumn("_edu", F.array_position(F.array(*[F.lit(x) for x in EDUCATION_ORDER]), F.col("education_level")))
-    pos = running_sum_within_groups(rows, [key], order, out="_pos")
-    prev = pos.select(
-        key, (F.col("_pos") + 1).alias("_pos"), F.col("age").alias("_p_age"), F.col("gender").alias("_p_gender"), F.col("_edu").alias("_p_edu")
-    )
-    pairs = pos.join(prev, [key, "_pos"])
+    pairs = with_neighbour(slice_by_range(rows, [key], order), [key], order, ["age", "gender", "_edu"], "_previous")
     kinds = F.array_compact(
         F.array(
-            F.when(F.col("age") < F.col("_p_age"), F.lit("age_decreased")),
-            F.when(F.col("gender") != F.col("_p_gender"), F.lit("gender_changed")),
-            F.when((F.col("_edu") > 0) & (F.col("_p_edu") > 0) & (F.col("_edu") < F.col("_p_edu")), F.lit("education_fell")),
+            F.when(F.col("age") < F.col("_previous.age"), F.lit("age_decreased")),
+            F.when(F.col("gender") != F.col("_previous.gender"), F.lit("gender_changed")),
+            F.when((F.col("_edu") > 0) & (F.col("_previous._edu") > 0) & (F.col("_edu") < F.col("_previous._edu")), F.lit("education_fell")),
         )
     )
     flagged = pairs.select(key, F.explode(kinds).alias("drift_kind"))

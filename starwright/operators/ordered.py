@@ -102,6 +102,37 @@ def running_sum_over_slices(
     return joined.drop("_w", "_local", "_slice_sum", "_o_slice", "_offset", "_group_sum", *[f"_o_{c}" for c in group_cols])
 
 
+def with_neighbour(
+    sliced: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], values: Sequence[str], out: str, following: bool = False
+) -> DataFrame:
+    """Add a struct of ``values`` from the group's previous row (or the following one); null if there is none.
+
+    Rows carry the slice ids of :func:`slice_by_range`.  Inside a slice this is
+    a window function.  Across slices only the row next to the boundary matters:
+    one row for each slice of a group that crosses one, broadcast as offsets are.
+    """
+    inside = Window.partitionBy("_slice", *group_cols).orderBy(*_ordered(order_cols))
+    spread = Window.partitionBy(*group_cols)
+    step, edge = (F.lead, F.min) if following else (F.lag, F.max)
+    value = F.struct(*values)
+    # Structs compare field by field with nulls first, as the rows are ordered.
+    edges = sliced.groupBy("_slice", *group_cols).agg(edge(F.struct(F.struct(*order_cols).alias("at"), value.alias("value"))).alias("_edge"))
+    crossing = edges.withColumn("_slices", F.count(F.lit(1)).over(spread)).where(F.col("_slices") > 1)
+    carried = crossing.select(
+        F.col("_slice").alias("_n_slice"),
+        *[F.col(c).alias(f"_n_{c}") for c in group_cols],
+        step(F.col("_edge.value")).over(spread.orderBy("_slice")).alias("_carried"),
+    )
+    local = sliced.withColumn(out, step(value).over(inside))
+    cond = reduce(
+        lambda a, b: a & b,
+        [local["_slice"] == carried["_n_slice"]] + [local[c].eqNullSafe(carried[f"_n_{c}"]) for c in group_cols],
+    )
+    # At most 2 x slices rows, as in running_sum_over_slices.
+    joined = local.join(F.broadcast(carried), cond, "left").withColumn(out, F.coalesce(F.col(out), F.col("_carried")))
+    return joined.drop("_carried", "_n_slice", *[f"_n_{c}" for c in group_cols])
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],

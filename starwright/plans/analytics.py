@@ -94,15 +94,15 @@ FROM reach GROUP BY node
 def dim_employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated versions of each employee's demographics, built in two runs.
 
-    The first run covers extracts before the median business date, the second
-    extends the stored history with the rest, closing changed versions.
+    The first run covers the extracts loaded by the median load time, the second
+    extends the stored history with those loaded after it, late ones included.
     """
     raw = _raw(spark, tables_dir)
     base = work_dir(spark, "history")
-    dates = raw.select("extract_date").distinct()
-    cut = dates.agg(F.percentile_approx("extract_date", 0.5)).first()[0]
-    first = jobs.extend_history_table(spark, None, raw.where(F.col("extract_date") < F.lit(cut)), files.table_path(base, "history_1"))
-    final = jobs.extend_history_table(spark, first, raw.where(F.col("extract_date") >= F.lit(cut)), files.table_path(base, "history_2"))
+    cut = F.lit(raw.select("loaded_at").distinct().agg(F.percentile_approx("loaded_at", 0.5)).first()[0]).cast("timestamp")
+    before, after = raw.where(F.col("loaded_at") <= cut), raw.where(F.col("loaded_at") > cut)
+    first = jobs.extend_history_table(spark, None, before, files.table_path(base, "history_1"))
+    final = jobs.extend_history_table(spark, first, after, files.table_path(base, "history_2"), before)
     return spark.read.parquet(final)
 
 

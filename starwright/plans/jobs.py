@@ -93,15 +93,16 @@ def scheduled_refresh(
     return files.table_report(spark, base, model.table_names)
 
 
-def extend_history_table(spark: SparkSession, previous: str | None, records: DataFrame, out_path: str) -> str:
+def extend_history_table(spark: SparkSession, previous: str | None, records: DataFrame, out_path: str, earlier: DataFrame | None = None) -> str:
     """Write the history extended with ``records`` to ``out_path``; return that path.
 
     ``previous`` is the path of the history written by the last run (None for
-    the first run).  The new history goes to a new folder, so the previous one
-    stays readable until the new one is complete.
+    the first run) and ``earlier`` the records it was built from, needed where
+    extracts can arrive late.  The new history goes to a new folder, so the
+    previous one stays readable until the new one is complete.
     """
     history = spark.read.parquet(previous) if previous else None
-    files.write_table(dimensions.extend_history(history, records), out_path)
+    files.write_table(dimensions.extend_history(history, records, earlier), out_path)
     return out_path
 
 

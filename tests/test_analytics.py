@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from starwright.operators import dimensions, ordered
@@ -44,6 +46,29 @@ def test_exact_quantiles_match_interpolation(spark):
     assert got["c"].q1 == 5.0
 
 
+def test_neighbours_across_slices(spark):
+    # One group holds most rows and crosses every slice boundary; another is null.
+    rows = [("hot", i) for i in range(300)] + [("cold", 5), (None, 1), (None, 2)]
+    sliced = ordered.slice_by_range(spark.createDataFrame(rows, "g string, v int"), ["g"], ["v"], partitions=6)
+    assert sliced.select("_slice").distinct().count() > 1
+    for following, step in ((False, -1), (True, 1)):
+        for r in ordered.with_neighbour(sliced, ["g"], ["v"], ["v"], "near", following).collect():
+            assert (r.near.v if r.near else None) == (r.v + step if (r.g, r.v + step) in rows else None)
+
+
+def test_late_record_splits_a_closed_version(spark):
+    # Made-up loads: the second brings a record dated between two of the first, and a newer one.
+    schema = "employee_id string, extract_date date, loaded_at timestamp, age int, gender string, education_level string"
+    at = lambda day, loaded, age, who="E1": (who, dt.date(2026, 1, day), dt.datetime(2026, 1, loaded), age, None, "PhD")
+    first = spark.createDataFrame([at(1, 1, 30), at(9, 9, 30), at(10, 10, 31), at(1, 1, 50, "E2"), at(1, 1, 7, None)], schema)
+    second = spark.createDataFrame([at(5, 11, 40), at(12, 12, 31), at(12, 12, 51, "E2"), at(12, 12, 20, "E3")], schema)
+    history = dimensions.extend_history(None, first)
+    assert [r.employee_id for r in dimensions.late_ids(first, second).collect()] == ["E1"]
+    extended = sorted(map(tuple, dimensions.extend_history(history, second, first).collect()))
+    assert extended == sorted(map(tuple, dimensions.extend_history(None, first.union(second)).collect()))
+    assert [r[2] for r in extended if r[0] == "E1"] == [30, 40, 30, 31]
+
+
 def test_merge_is_idempotent(spark):
     target = spark.createDataFrame(
         [("E1", 30, "F", "BA"), ("E1", 31, "F", "BA"), ("E9", 50, "M", "MA"), ("E9", 50, "M", "MA"), (None, 1, None, None)],
