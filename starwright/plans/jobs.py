@@ -28,8 +28,11 @@ from starwright.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def read_input(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
-    """The raw record table: Parquet, or CSV with a header and inferred types.
+def read_input(spark: SparkSession, uri: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """The raw record table: Parquet, or CSV with a header.
+
+    CSV types are inferred unless ``schema`` declares the columns, named and
+    ordered as in the header.
 
     CSV headers name the columns in title case (``Employee_ID``,
     ``Productivity_Change_%``); they are renamed to the record column names
@@ -38,22 +41,37 @@ def read_input(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame
     if fmt == "parquet":
         return spark.read.parquet(uri)
     if fmt == "csv":
-        df = files.read_csv(spark, uri)
+        df = files.read_csv(spark, uri, schema)
         return df.select(*[F.col(f"`{c}`").alias(c.lower().replace("%", "pct")) for c in df.columns])
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
-def run_star_build(spark: SparkSession, input_uri: str, base: str, model: StarModel = WORKFORCE, fmt: str = "parquet", files_per_table: int | None = None) -> DataFrame:
+def run_star_build(
+    spark: SparkSession,
+    input_uri: str,
+    base: str,
+    model: StarModel = WORKFORCE,
+    fmt: str = "parquet",
+    files_per_table: int | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
     """Check the input, build and write the star, audit it, and return status counts.
 
-    Fails before writing anything if the input is missing, holds no data file,
-    or has no rows.
+    Fails before writing any table if the input is missing, holds no data file,
+    or has no rows.  CSV is parsed once and stored as Parquet, from which the
+    four tables are built.
     """
-    checked = files.check_source(spark, input_uri, lambda uri: read_input(spark, uri, fmt))
+    raw: list[DataFrame] = []
+
+    def read(uri: str) -> DataFrame:
+        records = read_input(spark, uri, fmt, schema)
+        raw.append(records if fmt == "parquet" else materialize(records, "parsed-input"))
+        return raw[0]
+
+    checked = files.check_source(spark, input_uri, read)
     if checked.first()["rows"] == 0:
         raise files.MissingInputError(f"input has no rows: {input_uri}")
-    raw = read_input(spark, input_uri, fmt)
-    tables = star.build_star(raw, model)
+    tables = star.build_star(raw[0], model)
     files.write_tables(tables, base, files_per_table)
     files.audit_tables(spark, base, model.table_names, strict=True)
     fact = files.read_table(spark, base, model.fact_name)
@@ -67,9 +85,13 @@ def scheduled_refresh(
     model: StarModel = WORKFORCE,
     attempts: int = 3,
     retry_delay_seconds: float = 0.0,
+    fmt: str = "parquet",
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """The daily entry point: input check, star build, audit, with retries.
 
+    The input is Parquet, or CSV with a header and optionally a declared schema.
+
     A missing or empty input fails at once (retrying cannot fix it).  Other
     failures are retried up to ``attempts`` times; each attempt rewrites
     every table, so the final state is that of one clean run.  Returns data
@@ -78,7 +100,7 @@ def scheduled_refresh(
     last: Exception | None = None
     for attempt in range(1, attempts + 1):
         try:
-            run_star_build(spark, input_uri, base, model)
+            run_star_build(spark, input_uri, base, model, fmt, schema=schema)
             break
         except files.MissingInputError:
             raise
@@ -128,12 +150,12 @@ def publish_star(
 ) -> DataFrame:
     """Publish the stored star to typed catalog tables, rejecting rows that do not fit.
 
-    1. Every stored table is conformed to its target and each row flagged if a
-       text value exceeds its declared length; the flagged rows are staged as
-       Parquet, partitioned by the flag, in one pass per table.
-    2. Only when all four are staged are rejected rows written to a reject
-       table per target and each target dropped, recreated and loaded with its
-       accepted rows.
+    1. Every stored table is conformed to its target and split: rows with a text
+       value over its declared length go to the target's reject table under
+       ``staging``, all others to a new folder there.
+    2. Only when all four are written is each target pointed at its new folder.
+       Accepted rows are thus written once, and after a failed run the targets
+       still hold their earlier rows.
     3. Rows are counted in each target after loading.
 
     A rerun repeats every step from the stored star, so a restart after a stop
@@ -142,30 +164,27 @@ def publish_star(
     model = warehouse.column_model(model_rows)
     warehouse.create_namespace(spark, namespace)
 
+    version = f"version-{uuid.uuid4().hex[:12]}"
+
     def stage(target: str) -> str:
         columns = model[target]
-        src = files.read_table(spark, base, warehouse.STAR_SOURCES[target])
-        flagged = warehouse.conform(src, columns).withColumn("_rejected", warehouse.too_long(columns))
-        path = files.table_path(staging, f"staged/{target}")
-        flagged.write.mode("overwrite").partitionBy("_rejected").parquet(path)
+        rows = warehouse.conform(files.read_table(spark, base, warehouse.STAR_SOURCES[target]), columns)
+        over = warehouse.too_long(columns)
+        rows.where(over).write.mode("overwrite").parquet(files.table_path(staging, f"rejects/{target}"))
+        path = files.table_path(staging, f"{version}/{target}")
+        rows.where(~over).write.parquet(path)
         return path
 
     def load(target: str, path: str) -> tuple:
-        columns = model[target]
-        # Partition values read back as text; the flag is restored to a boolean.
-        rows = spark.read.parquet(path).withColumn("_rejected", F.col("_rejected").cast("boolean"))
-        counts = rows.groupBy("_rejected").count().collect()
-        total = sum(r["count"] for r in counts)
-        rejected = sum(r["count"] for r in counts if r["_rejected"])
-        rows.where(F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(files.table_path(staging, f"rejects/{target}"))
         name = f"{namespace}.{target}"
-        warehouse.replace_table(spark, namespace, target, columns)
-        warehouse.load_table(rows.where(~F.col("_rejected")).drop("_rejected"), name)
+        warehouse.point_table(spark, namespace, target, model[target], path)
+        total = files.read_table(spark, base, warehouse.STAR_SOURCES[target]).count()
+        rejected = spark.read.parquet(files.table_path(staging, f"rejects/{target}")).count()
         target_rows = warehouse.count_rows(spark, name)
         return (target, total, rejected, total - rejected, target_rows, target_rows == total - rejected)
 
     targets = sorted(model)
-    # Every table is staged and checked before any target is touched; the
+    # Every table is written and checked before any target is touched; the
     # tables are independent, so each phase runs its four jobs side by side.
     with ThreadPoolExecutor(max_workers=len(targets)) as pool:
         staged = dict(zip(targets, pool.map(stage, targets)))

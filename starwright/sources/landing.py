@@ -59,7 +59,8 @@ def column_key(header_field: Column) -> Column:
 def prepared_lines(lines: DataFrame, columns: tuple[str, ...] = tuple(f.name for f in RECORD_SCHEMA.fields)) -> DataFrame:
     """Cleaned record lines with their fields and their file's header.
 
-    Blank lines and repeated headers are removed.  Each file's header row is
+    Blank lines and repeated headers are removed; lines of a file without a
+    header keep a null one.  Each file's header row is
     turned once into ``_pos_<column>``, the 1-based field position of every
     record column (0 when the header lacks it), and joined to the file's
     lines, so a line only needs one split and one lookup per column.
@@ -76,8 +77,8 @@ def prepared_lines(lines: DataFrame, columns: tuple[str, ...] = tuple(f.name for
     # Fields are split before the join, so the split runs once per line: the join
     # output carries them as a plain column for the per-column lookups that follow.
     body = cleaned.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != F.lit(""))).withColumn("fields", split_fields(F.col("text")))
-    joined = join_small(body, headers, body["source_file"] == headers["_h_file"]).drop("_h_file")
-    return joined.where(F.col("text") != F.col("header_line"))
+    joined = join_small(body, headers, body["source_file"] == headers["_h_file"], "left").drop("_h_file")
+    return joined.where(F.col("header_line").isNull() | (F.col("text") != F.col("header_line")))
 
 
 def _field_for(column: str) -> Column:
@@ -104,8 +105,8 @@ def tag_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) ->
     """Every record line with its typed record columns and a quarantine reason.
 
     ``reason`` is null for a valid record; otherwise it names the first
-    problem found: a field count that differs from the header's, or a field
-    that does not parse as its column's type.
+    problem found: a file without a header, a field count that differs from the
+    header's, or a field that does not parse as its column's type.
     """
     prepared = prepared_lines(lines, tuple(f.name for f in schema.fields))
     raw = prepared.select("source_file", "line_no", "line", "fields", "header", *[_field_for(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
@@ -115,7 +116,7 @@ def tag_landed_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) ->
         values.append(value.alias(f.name))
         checks.append((f.name, ok))
     count_ok = F.size("fields") == F.size("header")
-    reason = F.when(~count_ok, F.concat(F.lit("field count "), F.size("fields").cast("string"), F.lit(" != header "), F.size("header").cast("string")))
+    reason = F.when(F.col("header").isNull(), F.lit("file without a header")).when(~count_ok, F.concat(F.lit("field count "), F.size("fields").cast("string"), F.lit(" != header "), F.size("header").cast("string")))
     for name, ok in checks:
         reason = reason.when(~ok, F.lit(f"unparsable {name}"))
     return raw.select("source_file", "line_no", "line", reason.alias("reason"), *values)

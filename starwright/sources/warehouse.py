@@ -91,6 +91,22 @@ def replace_table(spark: SparkSession, namespace: str, target: str, columns: lis
     return describe_table(spark, name)
 
 
+def point_table(spark: SparkSession, namespace: str, target: str, columns: list[TargetColumn], location: str) -> None:
+    """Make a typed table hold the rows stored at ``location``.
+
+    A table that already has these columns is switched in one catalog
+    operation; any other is dropped and created over the stored rows.
+    """
+    name = f"{namespace}.{target}"
+    wanted = [(c.name, c.ddl_type.lower()) for c in columns]
+    if spark.catalog.tableExists(name) and [(r.column_name, r.data_type) for r in describe_table(spark, name).orderBy("position").collect()] == wanted:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({', '.join(f'`{c.name}` {c.ddl_type}' for c in columns)}) USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """(position, column_name, data_type) of a catalog table, declared types included."""
     rows = []

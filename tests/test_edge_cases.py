@@ -117,14 +117,6 @@ def test_table_written_twice_in_three_files_reads_once(spark, small, scratch_dir
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
 
 
-def test_load_counts_flag_a_short_target(spark):
-    report = spark.createDataFrame(
-        [("DIM_AI", 18, 0, 18, 17, False)],
-        "target_table string, source_rows bigint, rejected_rows bigint, loaded_rows bigint, target_rows bigint, matched boolean",
-    )
-    assert report.where(F.col("loaded_rows") != F.col("target_rows")).first().matched is False
-
-
 def test_over_long_gender_fails_before_the_target_changes(spark):
     from starwright.plans import jobs
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import os
 import re
+import shutil
 from collections import defaultdict
 
 import duckdb
@@ -143,10 +144,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, small, scratch_dir):
     lines = spark.read.parquet(os.path.join(small, "impact_csv_lines.parquet"))
     out = os.path.join(scratch_dir, "landing")
     jobs.ingest_landed_files(spark, lines, out, max_files=1)
-    # A stop after the data write but before the ledger entry: rerun the same file.
-    ledger = os.path.join(out, "_ledger")
-    first = spark.read.parquet(ledger).collect()
-    assert len(first) == 1
+    assert spark.read.parquet(os.path.join(out, "_ledger")).count() == 1
     all_once = jobs.ingest_landed_files(spark, lines, out)
     again = jobs.ingest_landed_files(spark, lines, out)
     want, _ = brute_parse(_lines(small))
@@ -154,6 +152,30 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, small, scratch_dir):
     assert all_once.select("source_file", "line_no").distinct().count() == len(want)
 
 
+def test_ingest_after_a_stop_before_the_ledger_entry(spark, small, scratch_dir):
+    lines = spark.read.parquet(os.path.join(small, "impact_csv_lines.parquet"))
+    out, stopped = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stopped")
+    whole = jobs.ingest_landed_files(spark, lines, out)
+    # The state such a stop leaves: all rows written, no file recorded.
+    for table in ("records", "quarantine"):
+        shutil.copytree(os.path.join(out, table), os.path.join(stopped, table))
+    again = jobs.ingest_landed_files(spark, lines, stopped)
+    assert sorted(map(_key, again.collect())) == sorted(map(_key, whole.collect()))
+    assert spark.read.parquet(os.path.join(stopped, "_ledger")).count() == lines.select("source_file").distinct().count()
+
+
+def test_lines_without_a_header_and_numeric_file_names(spark, scratch_dir):
+    # Made-up files: the first lacks its first line, the second has a number for a name.
+    rows = [("a.csv", 2, "E1,30"), ("a.csv", 3, "E2,31"), ("20260101", 1, "Employee_ID,Age"), ("20260101", 2, "E3,x"), ("20260101", 3, "E4,32")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    only_bad = jobs.ingest_landed_files(spark, lines.where("line_no = 2"), os.path.join(scratch_dir, "bad"))
+    assert only_bad.count() == 0
+    out = os.path.join(scratch_dir, "landing")
+    assert [(r.source_file, r.employee_id) for r in jobs.ingest_landed_files(spark, lines, out).collect()] == [("20260101", "E4")]
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert sorted((r.line, r.reason) for r in quarantine.collect()) == [("E1,30", "file without a header"), ("E2,31", "file without a header"), ("E3,x", "unparsable age")]
+
+
 def test_quoted_fields_and_null_tokens(spark):
     # Lines made up for the test: a file with a reordered header, quoted commas and null tokens.
     rows = [

@@ -60,3 +60,44 @@ def test_declared_types_reported(spark):
     namespace = warehouse.fresh_namespace("t")
     rows = warehouse.replace_table(spark, namespace, "T", _columns()).collect()
     assert [(r.position, r.column_name, r.data_type) for r in rows] == [(1, "CODE", "varchar(3)"), (2, "N", "int"), (3, "X", "double")]
+
+
+def _published_star(spark, small, scratch_dir, label):
+    from starwright.plans import jobs
+
+    base, namespace = f"{scratch_dir}/star", warehouse.fresh_namespace(label)
+    jobs.run_star_build(spark, f"{small}/impact_records.parquet", base)
+    model = spark.read.parquet(f"{small}/publish_columns.parquet")
+    return namespace, lambda: jobs.publish_star(spark, base, namespace, model, f"{scratch_dir}/staging").collect()
+
+
+def test_a_short_target_is_flagged(spark, small, scratch_dir, monkeypatch):
+    namespace, publish_again = _published_star(spark, small, scratch_dir, "short")
+    point = warehouse.point_table
+
+    def one_row_short(spark, namespace, target, columns, location):
+        point(spark, namespace, target, columns, location)
+        if target == "DIM_AI":
+            rows = spark.table(f"{namespace}.{target}")
+            warehouse.swap_table_data(spark, f"{namespace}.{target}", rows.limit(rows.count() - 1), f"{scratch_dir}/short")
+
+    monkeypatch.setattr(warehouse, "point_table", one_row_short)
+    assert {r.target_table: r.matched for r in publish_again()} == {"DIM_AI": False, "DIM_EMPLOYEE": True, "DIM_JOB": True, "FACT_TABLE": True}
+
+
+def test_failed_publish_leaves_the_old_rows(spark, small, scratch_dir, monkeypatch):
+    namespace, publish_again = _published_star(spark, small, scratch_dir, "failed")
+    first = publish_again()
+    assert publish_again() == first
+    conform = warehouse.conform
+
+    def failing(df, columns):
+        if len(columns) > 4:
+            raise RuntimeError("made-up failure while the fact is written")
+        return conform(df, columns)
+
+    monkeypatch.setattr(warehouse, "conform", failing)
+    with pytest.raises(RuntimeError):
+        publish_again()
+    for row in first:
+        assert spark.table(f"{namespace}.{row.target_table}").count() == row.target_rows

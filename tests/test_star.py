@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.model import WORKFORCE
+from starwright.model import RECORD_COLUMNS, RECORD_SCHEMA, WORKFORCE
 from starwright.operators import checks, star
 from starwright.plans import jobs
 from starwright.plans import star as star_plans
@@ -111,6 +111,19 @@ def test_star_build_from_csv_extract(spark, small, scratch_dir):
     assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_scheduled_refresh_from_csv_with_a_declared_schema(spark, small, scratch_dir):
+    raw = spark.read.parquet(os.path.join(small, "impact_records.parquet")).select(*RECORD_COLUMNS)
+    csv_dir = os.path.join(scratch_dir, "csv")
+    raw.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(csv_dir)
+    bases = {fmt: os.path.join(scratch_dir, fmt) for fmt in ("csv", "parquet")}
+    jobs.scheduled_refresh(spark, csv_dir, bases["csv"], fmt="csv", schema=RECORD_SCHEMA)
+    jobs.scheduled_refresh(spark, os.path.join(small, "impact_records.parquet"), bases["parquet"])
+    for name in WORKFORCE.table_names:
+        a, b = (files.read_table(spark, bases[fmt], name) for fmt in ("csv", "parquet"))
+        assert a.schema == b.schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_scheduled_refresh_retries_to_one_clean_result(spark, small, scratch_dir, monkeypatch):
     uri = os.path.join(small, "impact_records.parquet")
     base = os.path.join(scratch_dir, "wh")
