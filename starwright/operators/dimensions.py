@@ -79,7 +79,9 @@ def merge_latest(target: DataFrame, latest: DataFrame, key: str = "employee_id")
     Target rows whose id is null or absent from ``latest`` are kept once.
     Running the same merge on its own result gives the same result.
     """
-    kept = target.join(latest.select(key), target[key] == latest[key], "left_anti").distinct()
+    # Rows without an id match nothing; kept out of the join, they do not meet in one task.
+    known = target.where(F.col(key).isNotNull()).join(latest.select(key), key, "left_anti").select(*target.columns)
+    kept = known.unionByName(target.where(F.col(key).isNull())).distinct()
     return latest.select(*target.columns).unionByName(kept)
 
 

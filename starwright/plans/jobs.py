@@ -213,16 +213,6 @@ def _ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str = "source_file") -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
-
-    Re-running the write for the same files therefore replaces their rows
-    instead of adding a second copy.  Rows are first gathered by partition, and
-    large partitions split, so a run writes few files for each.
-    """
-    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 def ingest_landed_files(spark: SparkSession, lines: DataFrame, out_base: str, max_files: int | None = None) -> DataFrame:
     """Parse landed files not ingested before; return every valid record so far.
 
@@ -245,8 +235,8 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, out_base: str, ma
         tagged = landing.tag_landed_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records, quarantine = landing.split_tagged(tagged)
-            _replace_partitions(records, files.table_path(out_base, "records"))
-            _replace_partitions(quarantine, files.table_path(out_base, "quarantine"))
+            files.replace_partitions(records, files.table_path(out_base, "records"), "source_file")
+            files.replace_partitions(quarantine, files.table_path(out_base, "quarantine"), "source_file")
         finally:
             tagged.unpersist()
         pending.select("source_file", F.current_timestamp().alias("ingested_at")).write.mode("append").parquet(ledger_path)
@@ -283,7 +273,7 @@ def load_new_extracts(spark: SparkSession, records: DataFrame, out_base: str, ma
         todo = join_small(records, pending.select("source_file"), "source_file", "left_semi")
         cleaned = clean_per_file(todo)
         facts = star.fact(cleaned, (*WORKFORCE.fact_columns, "source_file"))
-        _replace_partitions(facts, fact_path)
+        files.replace_partitions(facts, fact_path, "source_file")
         loaded = join_small(spark.read.parquet(fact_path), pending.select("source_file"), "source_file", "left_semi")
         counts = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
         entries = pending.join(counts, "source_file", "left").select(

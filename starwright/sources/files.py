@@ -91,6 +91,16 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     out.write.mode("overwrite").parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
+
+    Writing the same partitions again therefore replaces their rows instead of
+    adding a second copy.  Rows are first gathered by partition, and large
+    partitions split, so a run writes few files for each.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def write_tables(tables: Mapping[str, DataFrame], base: str, files: int | None = None, concurrent: bool = True) -> None:
     """Write each named table to ``base/name``.
 

@@ -23,13 +23,15 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.keys import normalized_floats
 from starwright.model import FILL_DEFAULTS, IMPACT_RECORDS_SCHEMA, LANDED_LINES_SCHEMA, RECORD_COLUMNS, WORKFORCE
 from starwright.operators import clean, dimensions
+from starwright.operators.joins import join_small
+from starwright.operators.ordered import slice_by_range, with_neighbour
 from starwright.sources import files, landing, warehouse
 
 
@@ -102,10 +104,6 @@ def fact_append_stream(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 def csv_ingest_stream(
     lines: DataFrame, out_base: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
@@ -120,8 +118,8 @@ def csv_ingest_stream(
         tagged = landing.tag_landed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records, quarantine = landing.split_tagged(tagged)
-            _replace_partitions(records, files.table_path(out_base, "records"), "source_file")
-            _replace_partitions(quarantine, files.table_path(out_base, "quarantine"), "source_file")
+            files.replace_partitions(records, files.table_path(out_base, "records"), "source_file")
+            files.replace_partitions(quarantine, files.table_path(out_base, "quarantine"), "source_file")
         finally:
             tagged.unpersist()
 
@@ -164,23 +162,21 @@ def daily_extract_counts_stream(
         if listing is not None and not listing.isEmpty():
             earlier = spark.read.parquet(progress_path).where(F.col("batch_id") < batch_id).agg(F.max("max_loaded_us")).first()[0]
         stamps = batch.select(F.unix_micros("loaded_at").alias("_us")).distinct()
-        # One row per distinct load time in this batch: a small table.
-        prev_in_batch = F.lag("_us").over(Window.orderBy("_us"))
-        stamps = stamps.withColumn("_prev", prev_in_batch)
+        stamps = with_neighbour(slice_by_range(stamps, [], ["_us"]), [], ["_us"], ["_us"], "_before").select("_us", F.col("_before._us").alias("_prev"))
         base = F.greatest(F.col("_prev"), F.lit(earlier).cast("bigint")) if earlier is not None else F.col("_prev")
         stamps = stamps.withColumn("_wm", base - F.lit(allowance_us))
-        tagged = batch.withColumn("_us", F.unix_micros("loaded_at")).join(F.broadcast(stamps.select("_us", "_wm")), "_us")
+        tagged = join_small(batch.withColumn("_us", F.unix_micros("loaded_at")), stamps.select("_us", "_wm"), ["_us"])
         late = F.coalesce(_epoch_micros_of_day_after("extract_date") <= F.col("_wm"), F.lit(False))
         tagged = tagged.withColumn("_late", late).withColumn("batch_id", F.lit(batch_id))
-        _replace_partitions(tagged.where("_late").drop("_us", "_wm", "_late"), late_path, "batch_id")
+        files.replace_partitions(tagged.where("_late").drop("_us", "_wm", "_late"), late_path, "batch_id")
         per_date = tagged.groupBy("batch_id", "extract_date").agg(
             F.count_if(~F.col("_late")).alias("counted"), F.count_if(F.col("_late")).alias("late")
         )
-        _replace_partitions(per_date, counts_path, "batch_id")
+        files.replace_partitions(per_date, counts_path, "batch_id")
         top = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
         seen = [v for v in (earlier, top) if v is not None]
         row = [(batch_id, max(seen) if seen else None)]
-        _replace_partitions(spark.createDataFrame(row, "batch_id bigint, max_loaded_us bigint"), progress_path, "batch_id")
+        files.replace_partitions(spark.createDataFrame(row, "batch_id bigint, max_loaded_us bigint"), progress_path, "batch_id")
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
