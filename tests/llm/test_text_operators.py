@@ -72,6 +72,28 @@ def test_line_chunks_keep_first_occurrence_only(docs, corpus):
             assert all(any(line in (texts[m] or "") for m in range(n)) for line in gone)
 
 
+def test_short_shared_runs_are_removed_between_unlike_lines(spark):
+    """Made-up texts: shared runs of one to eight lines, some with blank lines, each between lines of its own."""
+    rng = random.Random(8)
+    runs = [[_words(rng, 5) for _ in range(n)] for n in (1, 2, 2, 3, 3, 4, 5, 6, 8) for _ in range(4)]
+    runs += [[_words(rng, 5), "", _words(rng, 5)], ["", _words(rng, 5), "", ""]]
+    own = lambda: [_words(rng, 5) for _ in range(rng.randint(1, 3))]
+    texts = [[*own(), *run, *own(), *rng.choice(runs), *own()] for _ in range(3) for run in runs]
+    seen, want = {}, {}
+    for n, lines in enumerate(texts):
+        worded = [i for i, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for a, b in zip(worded, worded[1:]):
+            if seen.setdefault(tuple(lines[a : b + 1]), (n, a)) != (n, a):
+                gone.update(range(a, b + 1))
+        want[n] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(lines), len(gone))
+    made = spark.createDataFrame([(n, "\n".join(lines)) for n, lines in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_chunks(made).collect()}
+    assert got == want
+    # Every run of two lines or more is gone from its second and third text.
+    assert all(run[0] not in got[n][0] for k, run in enumerate(runs[4:-2], 4) for n in (k + len(runs), k + 2 * len(runs)))
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, corpus):
     got = {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in simhash.near_duplicate_groups(docs).collect()}
     for n, text, *_ in corpus:
