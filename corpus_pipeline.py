@@ -33,8 +33,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until every source has its target share of words."""
-    return mixing.mix_sources(docs)
+    """Repeats or leaves out documents, short ones rather than long, until every source has its target share of words."""
+    return mixing.mix_sources(docs, preference=mixing.by_length())
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

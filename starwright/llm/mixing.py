@@ -6,9 +6,9 @@ is certain (so many copies of every document), the rest is an inclusion
 probability.  For the rest each document draws a random number u and is ranked
 by its odds u / (1 - u) divided by its inclusion odds p / (1 - p); documents
 are taken in that order until the source's remaining words are filled, so the
-sample has a fixed size in words.  An optional preference column multiplies a
-document's inclusion odds, which makes the probabilities unequal within a
-source as well.
+sample has a fixed size in words.  A preference multiplies a document's
+inclusion odds, which makes the probabilities unequal within a source as well;
+``by_length`` prefers long documents, which carry more context.
 
 The sample of a source is a prefix of its order, so one cut per source states
 every decision.  Running sums over range partitions find the cuts; no source,
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm.columns import unit_hash, word_count
+from starwright.llm.columns import byte_size, unit_hash, word_count
 from starwright.operators.joins import join_small
 from starwright.operators.ordered import running_sum_within_groups
 from starwright.sources.workspace import materialize
@@ -38,6 +38,11 @@ def _odds(p: Column) -> Column:
     return p / (F.lit(1.0) - p)
 
 
+def by_length() -> Column:
+    """Preference that grows with the square root of a text's bytes: long documents lead without crowding out short ones."""
+    return F.sqrt(byte_size(F.col("text")))
+
+
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, ceiling: float = 2.0) -> DataFrame:
     """Per source: source_size and target, in words.
 
@@ -66,11 +71,11 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     return levels.withColumn("_free", level).select("source", "source_size", F.least(F.col("_most"), F.coalesce(F.col("_free") * F.col("_weight"), F.col("_most"))).alias("target"))
 
 
-def _ranked(docs: DataFrame, preference: str | None, seed: int) -> DataFrame:
+def _ranked(docs: DataFrame, preference: Column | None, seed: int) -> DataFrame:
     """doc_id, source, size, _draw: the random odds over the document's preference."""
     draw = _odds(unit_hash(F.lit(seed), "doc_id"))
-    if preference:
-        draw = draw / F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(1.0)), F.lit(1e-9))
+    if preference is not None:
+        draw = draw / F.greatest(F.coalesce(preference.cast("double"), F.lit(1.0)), F.lit(1e-9))
     return docs.withColumn("_draw", draw)
 
 
@@ -101,7 +106,7 @@ def _with_copies(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
     return joined.withColumn("_copies", F.coalesce(F.col("_whole"), F.lit(0)) + more).drop("_s", "_chance", "_whole", "_last")
 
 
-def mix_report(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, ceiling: float = 2.0, preference: str | None = None, seed: int = 17) -> DataFrame:
+def mix_report(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, ceiling: float = 2.0, preference: Column | None = None, seed: int = 17) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken (words, repeats counted)."""
     ranked = _ranked(docs, preference, seed).select("doc_id", "source", word_count(F.col("text")).alias("size"), "_draw")
     sized = materialize(ranked, "sizes")
@@ -109,7 +114,7 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     return _with_copies(sized, cuts).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_copies")).alias("taken"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, ceiling: float = 2.0, preference: str | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, ceiling: float = 2.0, preference: Column | None = None, seed: int = 17) -> DataFrame:
     """The mixed documents themselves: each row as often as the mix takes it, columns unchanged."""
     sized = materialize(_ranked(docs, preference, seed).select("doc_id", "source", word_count(F.col("text")).alias("size"), "_draw"), "sizes")
     cuts = materialize(_source_cuts(sized, weights, share, ceiling), "source-cuts").select("source", "_whole", "_chance", "_last")

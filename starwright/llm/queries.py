@@ -78,8 +78,8 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document go into a mix with weighted sources."""
-    return mixing.mix_report(_table(spark, tables_dir, "documents"))
+    """How many words of every document go into a mix with weighted sources that prefers long documents."""
+    return mixing.mix_report(_table(spark, tables_dir, "documents"), preference=mixing.by_length())
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

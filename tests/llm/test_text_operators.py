@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, url_rules
+from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, queries, sharding, simhash, substring_dedup, url_rules
 from starwright.llm.labelled_pages import LABELLED_PAGES
 
 DOCS = "doc_id long, text string, lang string, source string, slot int, hash string"
@@ -249,6 +249,15 @@ def test_mix_meets_targets_and_copies_documents(spark, nothing):
     assert mixing.mix_report(nothing).count() == 0 and mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_prefers_long_documents(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "source", F.octet_length("text").alias("bytes"))
+    taken = queries.source_mix(spark, medium).where("size > 0").join(docs, "doc_id").withColumn("copies", F.col("taken") / F.col("size"))
+    taken = taken.withColumn("more", F.col("copies") - F.floor(F.col("target") / F.col("source_size")))
+    open_sources = taken.where("target % source_size != 0")
+    short, long = (open_sources.where(c).agg(F.avg("more")).first()[0] for c in ("bytes < 1000", "bytes > 4000"))
+    assert long > short + 0.15
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.org/es/1?x", "http://example.org/en/12", "http://example.org/en/2", "http://notexample.com/de/1", "http://com.net/de/1", "nowhere", None, "http://x.com#/de/"]
     pages = spark.createDataFrame([(n, u, "p") for n, u in enumerate(urls)], "page_id long, url string, path string")
