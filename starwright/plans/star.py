@@ -99,10 +99,11 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARQUET_SCAN_SQL = FACT_TABLE_SQL
 
 
-def compact_output(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    """Write each star table as exactly ``n`` data files; files and rows read back."""
-    base = work_dir(spark, "compact")
-    files.write_tables(star.build_star(_raw(spark, tables_dir)), base, files=n)
+def compact_output(spark: SparkSession, tables_dir: str, target_bytes: int = files.TARGET_FILE_BYTES) -> DataFrame:
+    """Write each star table as one data file, or several of ``target_bytes`` if it is larger; files and rows read back."""
+    parts, base = work_dir(spark, "compact-parts"), work_dir(spark, "compact")
+    files.write_tables(star.build_star(_raw(spark, tables_dir)), parts)
+    files.compact_tables(spark, parts, base, WORKFORCE.table_names, target_bytes)
     return files.table_report(spark, base, WORKFORCE.table_names)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
+#: Size of a data file that readers scan in one or a few tasks.
+TARGET_FILE_BYTES = 128 << 20
+
+
 class MissingInputError(RuntimeError):
     """The job input does not exist or holds no data."""
 
@@ -101,24 +106,39 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], base: str, files: int | None = None, concurrent: bool = True) -> None:
-    """Write each named table to ``base/name``.
+def write_tables(tables: Mapping[str, DataFrame], base: str, files: int | Mapping[str, int] | None = None, concurrent: bool = True) -> None:
+    """Write each named table to ``base/name``; ``files`` may differ by table.
 
     With ``concurrent``, the writes are submitted as parallel Spark jobs, so
     small tables (the dimensions) run in the gaps the large one (the fact)
     leaves instead of waiting for it.  Each write still replaces its folder on
     its own; the first failure is raised after all writes have finished.
     """
+    counts = files if isinstance(files, Mapping) else dict.fromkeys(tables, files)
     if not concurrent or len(tables) < 2:
         for name, df in tables.items():
-            write_table(df, table_path(base, name), files)
+            write_table(df, table_path(base, name), counts[name])
         return
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [pool.submit(write_table, df, table_path(base, name), files) for name, df in tables.items()]
+        futures = [pool.submit(write_table, df, table_path(base, name), counts[name]) for name, df in tables.items()]
     for f in futures:
         f.result()
 
 
+def compact_tables(spark: SparkSession, source: str, base: str, names: Iterable[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the tables stored under ``source`` to ``base``, each in as few files as its size needs.
+
+    A table up to ``target_bytes`` becomes one file; a larger one is written in
+    parallel, so no task grows with the input.
+    """
+    names = sorted(names)
+    listing = list_files(spark, source, "*.parquet")
+    if listing is None:
+        raise MissingTablesError(names)
+    sizes = listing.agg(*[F.sum(F.when(F.col("path").contains(f"/{n}/"), F.col("length"))).alias(n) for n in names]).first()
+    write_tables({n: read_table(spark, source, n) for n in names}, base, {n: max(1, ceil((sizes[n] or 0) / target_bytes)) for n in names})
+
+
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame | None:
     """``path`` and ``length`` of the files under ``path``; None if it does not exist."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")

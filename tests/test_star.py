@@ -91,6 +91,13 @@ def test_sink_replaces_folder_and_compaction_sets_file_count(spark, small, scrat
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
 
 
+def test_compaction_writes_large_tables_in_parallel(spark, small):
+    whole = {r.table_name: r for r in star_plans.compact_output(spark, small).collect()}
+    cut = {r.table_name: r for r in star_plans.compact_output(spark, small, target_bytes=20_000).collect()}
+    assert {r.data_files for r in whole.values()} == {1} and cut["fact_table"].data_files > 1
+    assert all(cut[name].row_count == r.row_count for name, r in whole.items())
+
+
 def test_integrity_flags_orphans(spark):
     fact = spark.createDataFrame([("a", "x"), ("b", "x"), (None, "y")], "k string, job_status string")
     dim = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
