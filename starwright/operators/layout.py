@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from starwright.model import LOAD_COLUMNS, RECORD_COLUMNS
 
 
-def rebalance(df: DataFrame, n: int = 2) -> DataFrame:
-    """The same rows in exactly ``n`` partitions of near-equal size (round-robin)."""
+def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:
+    """The same rows in exactly ``n`` partitions of near-equal size (round-robin).
+
+    Without ``n`` there are as many as the session's shuffle partitions, which
+    are set to suit the cluster and the input.
+    """
+    if n is None:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n < 1:
         raise ValueError("partition count must be positive")
     return df.repartition(n)

@@ -44,3 +44,9 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, name, plan, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(plan(spark, tables_dir), sql, tables_dir, ordered=name == "preview")
+
+
+def test_rebalance_follows_the_session(spark, small):
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert reports.rebalance(spark, small).rdd.getNumPartitions() == width
+    assert reports.rebalance(spark, small, n=3).rdd.getNumPartitions() == 3
