@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starwright.operators.joins import BROADCAST_ROW_LIMIT
 from starwright.sources.workspace import ensure_checkpoint_dir, materialize
@@ -33,12 +30,12 @@ def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float
     after round r exactly when it passed the test of every earlier round, so
     each group's (mean, deviation) pairs so far form a small per-group table,
     and a round is one aggregate over the stored counts, filtered by all of
-    its group's pairs.  The aggregate returns one row per group (count, sum,
+    its group's pairs.  The aggregate gives one row per group (count, sum,
     and sums of deviations from the group's smallest value, for a stable
-    variance); only these per-group figures reach the driver.
+    variance), stored with the pairs for the next round; only whether any
+    group changed reaches the driver.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     v = F.col(value)
     all_counts = materialize(df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c")), "trim-values")
     groups = all_counts.select(*group_cols).distinct()
@@ -46,64 +43,43 @@ def trimmed_means(df: DataFrame, group_cols: Sequence[str], value: str, k: float
     shift = counted.groupBy(*group_cols).agg(F.min(value).alias("_shift"))
     values = materialize(_join(counted, shift, group_cols), "trim")
 
-    key_fields = [df.schema[c] for c in group_cols]
-    bound_type = T.ArrayType(T.StructType([T.StructField("m", T.DoubleType()), T.StructField("s", T.DoubleType())]))
-    bounds_schema = T.StructType([T.StructField(f"_b_{f.name}", f.dataType) for f in key_fields] + [T.StructField("_bounds", bound_type)])
-
-    bounds: dict[tuple, list[tuple[float, float]]] = {}
-    first_n: dict[tuple, int] = {}
-    last_n: dict[tuple, int] = {}
-    last_sum: dict[tuple, float] = {}
-    rounds: dict[tuple, int] = {}
     d = v - F.col("_shift")
-    for r in count():
-        kept = values
-        if bounds:
-            table = spark.createDataFrame([(*g, list(b)) for g, b in bounds.items()], bounds_schema)
-            cond = reduce(lambda a, b: a & b, [values[c].eqNullSafe(table[f"_b_{c}"]) for c in group_cols])
-            passes = F.forall("_bounds", lambda b: F.abs(v - b["m"]) <= F.lit(float(k)) * b["s"])
-            # One row per group, counted on the driver: broadcast only within the limit.
-            small = F.broadcast(table) if len(bounds) <= BROADCAST_ROW_LIMIT else table
-            kept = values.join(small, cond).where(passes)
-        stats = kept.groupBy(*group_cols).agg(
-            F.sum("_c").alias("n"),
-            F.sum(v * F.col("_c")).alias("total"),
+    mean_d = F.col("s1") / F.col("_n")
+    bound = F.struct((F.col("shift") + mean_d).alias("m"), F.sqrt(F.greatest(F.col("s2") / F.col("_n") - mean_d * mean_d, F.lit(0.0))).alias("s"))
+
+    def figures(kept: DataFrame) -> DataFrame:
+        """Count, sum and bound of each group's kept values."""
+        sums = kept.groupBy(*group_cols).agg(
+            F.sum("_c").alias("_n"),
+            F.sum(v * F.col("_c")).cast("double").alias("_total"),
             F.sum(F.col("_c") * d).alias("s1"),
             F.sum(F.col("_c") * d * d).alias("s2"),
             F.first("_shift").alias("shift"),
-        ).collect()
-        changed = False
-        for row in stats:
-            g = tuple(row[c] for c in group_cols)
-            n = int(row["n"])
-            if r == 0:
-                first_n[g] = n
-            elif n < last_n[g]:
-                rounds[g] = rounds.get(g, 0) + 1
-                changed = True
-            last_n[g], last_sum[g] = n, float(row["total"])
-            mean_d = row["s1"] / n
-            sd = math.sqrt(max(row["s2"] / n - mean_d**2, 0.0))
-            bounds.setdefault(g, []).append((row["shift"] + mean_d, sd))
-        if r > 0 and not changed:
-            break
-    out_schema = T.StructType(
-        [T.StructField(f"_o_{f.name}", f.dataType) for f in key_fields]
-        + [
-            T.StructField("kept", T.LongType()),
-            T.StructField("removed", T.LongType()),
-            T.StructField("rounds", T.IntegerType()),
-            T.StructField("mean", T.DoubleType()),
-        ]
-    )
-    rows = [(*g, last_n[g], first_n[g] - last_n[g], rounds.get(g, 0), last_sum[g] / last_n[g]) for g in first_n]
-    result = spark.createDataFrame(rows, out_schema)
-    cond = reduce(lambda a, b: a & b, [groups[c].eqNullSafe(result[f"_o_{c}"]) for c in group_cols])
-    joined = groups.join(result, cond, "left")
-    return joined.select(
+        )
+        return sums.select(*group_cols, "_n", "_total", bound.alias("_bound"))
+
+    start = figures(values).select(*group_cols, F.col("_n").alias("first_n"), F.col("_n").alias("n"), F.col("_total").alias("total"), F.lit(0).alias("rounds"), F.array("_bound").alias("bounds"), F.lit(True).alias("changed"))
+    state = materialize(start, "trim-bounds")
+    # One row per group in every round: broadcast only within the limit.
+    sized = F.broadcast if state.count() <= BROADCAST_ROW_LIMIT else lambda table: table
+    passes = F.forall("bounds", lambda b: F.abs(v - b["m"]) <= F.lit(float(k)) * b["s"])
+    while not state.where("changed").isEmpty():
+        kept = _join(values, sized(state.select(*group_cols, "bounds")), group_cols).where(passes)
+        changed = F.coalesce(F.col("_n") < F.col("n"), F.lit(False))
+        after = _join(state, figures(kept), group_cols, "left").select(
+            *group_cols,
+            "first_n",
+            F.coalesce("_n", "n").alias("n"),
+            F.coalesce("_total", "total").alias("total"),
+            (F.col("rounds") + changed.cast("int")).alias("rounds"),
+            F.when(F.col("_bound").isNull(), F.col("bounds")).otherwise(F.array_append("bounds", F.col("_bound"))).alias("bounds"),
+            changed.alias("changed"),
+        )
+        state = materialize(after, "trim-bounds")
+    return _join(groups, state, group_cols, "left").select(
         *group_cols,
-        F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("kept"),
+        F.coalesce(F.col("first_n") - F.col("n"), F.lit(0)).cast("bigint").alias("removed"),
         F.coalesce("rounds", F.lit(0)).cast("int").alias("rounds"),
-        "mean",
+        (F.col("total") / F.col("n")).alias("mean"),
     )

@@ -93,6 +93,16 @@ def test_groups_without_values_still_report(spark):
     assert t == {"a": (0, 0, 0, None), "b": (0, 0, 0, None)}
 
 
+def test_trimming_collects_no_groups(spark, monkeypatch):
+    from starwright.operators import trimming
+
+    df = spark.createDataFrame([(f"g{n % 50}", float(n % 7) if n else 1e6) for n in range(2000)], "g string, v double")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(df), "collect", lambda self: pytest.fail("rows were collected to the driver"))
+        trimmed = trimming.trimmed_means(df, ["g"], "v")
+    assert {r.g: r.removed for r in trimmed.collect()} == {f"g{n}": int(n == 0) for n in range(50)}
+
+
 def test_trimming_removes_a_far_outlier_in_rounds(spark):
     from starwright.operators import trimming
 
