@@ -6,10 +6,12 @@ and figures; the operators themselves return texts and can be used alone.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, url_rules
+from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, token_alignment, url_rules
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 HELD_OUT_SHARE = 4
@@ -86,3 +88,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     text = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
     return text.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document; their files lie in TOKENIZER_DIR unless a folder is given."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align(_table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
