@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, token_alignment, url_rules
+from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, token_alignment, url_rules, whitening
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 HELD_OUT_SHARE = 4
@@ -97,3 +97,11 @@ def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     aligned = token_alignment.align(_table(spark, tables_dir, "documents"), *paths)
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all different embeddings, one row per component."""
+    white = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=4)
+    each = white.select("*", F.posexplode("whitened").alias("at", "value"))
+    share = F.element_at("explained", F.col("at") + 1)
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), F.col("value").alias("whitened"), share.alias("explained"), "identity_error")
