@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, token_alignment, url_rules, whitening
+from starwright.llm import decontaminate, html_text, language_id, line_dedup, mixing, neighbours, sharding, simhash, substring_dedup, token_alignment, toxicity, url_rules, whitening
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 HELD_OUT_SHARE = 4
@@ -105,3 +105,12 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     each = white.select("*", F.posexplode("whitened").alias("at", "value"))
     share = F.element_at("explained", F.col("at") + 1)
     return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), F.col("value").alias("whitened"), share.alias("explained"), "identity_error")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, from a model that has not seen the labels of the held-out fifth."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
