@@ -10,9 +10,9 @@ linked where their bytes overlap, and how often two ids are linked in the whole
 corpus tells which id of A serves best for an id of B.
 
 Both tokenizers start a token at a lone space between other characters.  A text is
-therefore the sequence of its space-separated pieces, a task encodes each
-different piece once, and texts are stored in blocks: a dictionary of pieces with
-their tokens, and the piece numbers of each document.  If a vocabulary joins words
+therefore the sequence of its space-separated pieces.  Texts are encoded in blocks,
+each different piece of a block once, and stored as the piece numbers of each
+document with a dictionary of pieces and their tokens.  If a vocabulary joins words
 (``joins_words``), texts are encoded whole.
 
 Defined cases: a text is read with a space before it, as B reads it anyway; texts
@@ -27,29 +27,29 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starwright.sources.workspace import materialize
 
 #: Links of two ids whose counts are sent to every task at a time, 17 bytes each.
 LINKS_AT_ONCE = 4_000_000
-#: Text bytes in a block, unless one text is longer.
-BLOCK_BYTES = 8 << 20
-#: Different pieces that a task remembers, and the longest it does.
-REMEMBERED, LONGEST = 300_000, 64
+#: Characters in a block, unless one text is longer.
+BLOCK_SIZE = 8 << 20
 
 #: A link of two ids is kept as one number, A's id above B's.
 _A_SHIFT = 32
 _SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _LONE_SPACE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
-_LOST = (0, 0, 0), np.zeros(0, np.int64), ""
 _BARE = re.compile(r"[^\s▁](.*[^\s▁])?\Z", re.DOTALL)
 
 
@@ -82,67 +82,66 @@ class TokenizerPair:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
         self.joins_words = any(re.search(r"\S ", x.decode("utf-8", "replace")) for x in self.a_bytes + self.b_bytes)
-        self.known: dict[str, tuple] = {}
+        # Each id as it stands in the text form of groups, before another one and at the end of its side.
+        a, b = range(len(self.a_bytes)), range(len(self.b_bytes))
+        self.words = [f"{n}," for n in a] + [f"{n}|" for n in a] + [f"{n}," for n in b] + [f"{n};" for n in b]
+        self.word_sizes = np.array([len(w) for w in self.words])
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and end bytes of A's and B's tokens in space+text; None if the bytes of a side differ from it."""
-        data = b" " + text.encode()
         encoded = self.a.encode(" " + text, add_special_tokens=False)
-        a_ids = np.array(encoded.ids, np.int64)
-        pieces = self.b.encode(text, return_type="proto", num_threads=1).pieces
-        spans = np.array([x for p in pieces for x in (p.id, p.begin, p.end)], np.int64).reshape(-1, 3).T
-        b_ids = spans[0]
-        if b"".join(map(self.a_bytes.__getitem__, encoded.ids)) != data or b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) != data:
+        mapped = self.b.encode(text, return_type="offset_mapping", num_threads=1)
+        data = (" " + text).encode()
+        if b"".join(map(self.a_bytes.__getitem__, encoded.ids)) != data or b"".join(map(self.b_bytes.__getitem__, mapped["ids"])) != data:
             return None
-        # A's spans count characters.  A token that ends inside one shares it with the next token.
-        starts, ends = np.array([x for span in encoded.offsets for x in span], np.int64).reshape(-1, 2).T
-        points = np.frombuffer((" " + text).encode("utf-32-le"), np.uint32)
-        byte_at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
-        shared = np.append(starts[1:] < ends[:-1], False)
-        a_ends = _refined(byte_at[ends], shared, self.a_sizes[a_ids])
-        # B's spans count bytes without the space in front.  Only the last byte token of a character has a span.
-        b_ends = _refined(spans[2] + 1, spans[1] == spans[2], self.b_sizes[b_ids])
+        # Spans count characters.
+        if len(data) == len(text) + 1:
+            byte_at = np.arange(len(data) + 1)
+        else:
+            points = np.frombuffer((" " + text).encode("utf-32-le"), np.uint32)
+            byte_at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
+        a_ids, b_ids = np.array(encoded.ids, np.int64), np.array(mapped["ids"], np.int64)
+        # A token of A that ends inside a character shares it with the next token.
+        starts, ends = np.array(encoded.offsets, np.int64).T
+        a_ends = _refined(byte_at[ends], np.append(starts[1:] < ends[:-1], False), self.a_sizes[a_ids])
+        # B does not count the space in front, and only the last byte token of a character has a span.
+        starts, ends = np.array(mapped["offsets"], np.int64).T
+        b_ends = _refined(byte_at[ends + 1], starts == ends, self.b_sizes[b_ids])
         return a_ids, a_ends, b_ids, b_ends
 
-    def align(self, pieces: list[str]) -> list[tuple | None]:
-        """Per piece: how many tokens of A and B and groups it has, its links, and the groups as text; None if it is lost."""
+    def align(self, pieces: list[str]) -> list[tuple]:
+        """The pieces' numbers of A's and B's tokens, groups and links, sizes of their text forms, whether they are
+        lost, then all links and text forms.  In one part, or in several if a piece is not given back byte for byte."""
         coded = self.encode(" ".join(pieces))
-        if coded is None:
+        if coded is None and len(pieces) > 1:
             half = len(pieces) // 2
-            return self.align(pieces[:half]) + self.align(pieces[half:]) if half else [None]
+            return self.align(pieces[:half]) + self.align(pieces[half:])
+        if coded is None:
+            nothing = np.zeros(1, np.int64)
+            return [(nothing, nothing, nothing, nothing, nothing, nothing + 1, nothing[:0], "")]
         a_ids, a_ends, b_ids, b_ends = coded
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
         overlaps = np.union1d(a_ends, b_ends)
         links = (a_ids[np.searchsorted(a_ends, overlaps)] << _A_SHIFT) + b_ids[np.searchsorted(b_ends, overlaps)]
         # Tokens in the order of the text form: group by group, A's before B's.
-        a_last, b_last = np.isin(a_ends, cuts), np.isin(b_ends, cuts)
-        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
-        words = np.empty(len(a_ids) + len(b_ids), object)
-        words[np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)] = [f"{n}|" if last else f"{n}," for n, last in zip(a_ids.tolist(), a_last.tolist())]
-        words[np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")] = [f"{n};" if last else f"{n}," for n, last in zip(b_ids.tolist(), b_last.tolist())]
-        words = words.tolist()
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        words = np.empty(len(a_ids) + len(b_ids), np.int64)
+        words[np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)] = a_ids + a_last * len(self.a_bytes)
+        words[np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")] = b_ids + b_last * len(self.b_bytes) + 2 * len(self.a_bytes)
         ends = np.cumsum([1 + len(p.encode()) for p in pieces])
-        upto = [np.concatenate([[0], np.searchsorted(x, ends, "right")]).tolist() for x in (a_ends, b_ends, cuts, overlaps)]
-        out = []
-        for (a, a_to), (b, b_to), (g, g_to), (k, k_to) in zip(*(zip(x, x[1:]) for x in upto)):
-            out.append(((a_to - a, b_to - b, g_to - g), links[k:k_to], "".join(words[a + b : a_to + b_to])[:-1]))
-        return out
-
-    def learn(self, pieces: Iterable[str], at_once: int = 1 << 11) -> dict[str, tuple | None]:
-        """Alignments of the given pieces, from memory where they are known."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        out = {p: self.known[p] for p in pieces if p in self.known}
-        new = [p for p in pieces if p not in out]
+        upto = [np.searchsorted(x, ends, "right") for x in (a_ends, b_ends, a_ends[a_last], overlaps)]
+        sizes = np.cumsum(self.word_sizes[words])[upto[0] + upto[1] - 1]
+        counts = [np.diff(x, prepend=0) for x in (*upto, sizes)]
+        return [(*counts, np.zeros(len(pieces), np.int64), links, "".join(map(self.words.__getitem__, words.tolist())))]
+
+    def align_all(self, pieces: list[str], at_once: int = 1 << 11) -> list[tuple]:
+        """Any number of pieces, some at a time; see ``align``."""
         # Where a piece has white space at an end, its neighbours in a joined text could change its tokens.
-        joined = [p for p in new if not self.joins_words and _BARE.match(p)]
-        sizes = np.cumsum([len(p) + 1 for p in joined]) // at_once
-        some = np.split(np.array(joined, object), np.flatnonzero(np.diff(sizes)) + 1) if joined else []
-        for group in [x.tolist() for x in some] + [[p] for p in set(new).difference(joined)]:
-            found = dict(zip(group, self.align(group)))
-            out |= found
-            self.known |= {p: x for p, x in found.items() if len(p) <= LONGEST}
-        return out
+        alone = np.array([self.joins_words or not _BARE.match(p) for p in pieces], bool)
+        part = np.cumsum([len(p) + 1 for p in pieces]) // at_once
+        cut = alone[1:] | alone[:-1] | (np.diff(part) > 0)
+        ends = np.append(np.flatnonzero(cut) + 1, len(pieces)).tolist()
+        return [x for start, end in zip([0, *ends], ends) for x in self.align(pieces[start:end])]
 
 
 def _refined(coarse: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -159,10 +158,8 @@ def _pair(byte_bpe: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(byte_bpe, piece_model)
 
 
-_BLOCK = (
-    "n_pieces array<int>, pieces array<int>, "
-    "n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, links array<bigint>, groups array<string>"
-)
+_PIECE = ["n_a", "n_b", "n_groups", "n_links"]
+_BLOCK = f"n_pieces array<int>, pieces array<int>, {', '.join(c + ' array<int>' for c in _PIECE)}, links array<bigint>, groups array<string>"
 
 
 def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -172,30 +169,26 @@ def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def _block(pair: TokenizerPair, ids: list, texts: list[str | None]) -> dict[str, list]:
-    """One stored row: the documents' piece numbers and the dictionary of pieces."""
+def _block(pair: TokenizerPair, ids: pa.Array, texts: list[str | None]) -> list[pa.Array]:
+    """The documents' ids and piece numbers, and the dictionary of pieces."""
     split = [[] if not t else [t] if pair.joins_words else _LONE_SPACE.split(t) for t in texts]
+    sizes = np.array([len(p) for p in split], np.int64)
     pieces = list(chain.from_iterable(split))
     number = dict.fromkeys(pieces)
-    known = pair.learn(number)
     number = dict(zip(number, range(len(number))))
-    order = np.fromiter(map(number.__getitem__, pieces), np.int32, len(pieces))
-    sizes = np.array([len(p) for p in split], np.int32)
-    found = [known[p] for p in number]
+    order = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
+    if not number:
+        columns, links, groups = np.zeros((6, 0), np.int64), np.zeros(0, np.int64), ""
+    else:
+        *columns, links, groups = zip(*pair.align_all(list(number)))
+        columns, links, groups = [np.concatenate(c) for c in columns], np.concatenate(links), "".join(groups)
+    *counts, text_sizes, lost = columns
     # A text with a piece that is not given back byte for byte has no tokens.
-    lost = _run_sums(np.array([x is None for x in found], bool)[order], sizes) > 0
-    order, sizes = order[np.repeat(~lost, sizes)], np.where(lost, 0, sizes)
-    counts, links, groups = zip(*(x or _LOST for x in found)) if found else ((), (), ())
-    counts = np.array(counts, np.int32).reshape(-1, 3).T
-    return {
-        "doc_id": [ids],
-        "n_pieces": [sizes],
-        "pieces": [order],
-        **{name: [column] for name, column in zip(("n_a", "n_b", "n_groups"), counts)},
-        "n_links": [np.array([len(x) for x in links], np.int32)],
-        "links": [np.concatenate([_LOST[1], *links])],
-        "groups": [list(groups)],
-    }
+    whole = _run_sums(lost[order], sizes) == 0
+    order, sizes = order[np.repeat(whole, sizes)], np.where(whole, sizes, 0)
+    offsets = np.concatenate([[0], np.cumsum(text_sizes)]).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(text_sizes), pa.py_buffer(offsets), pa.py_buffer(groups.encode()))
+    return [ids, *(pa.array(x.astype(np.int32)) for x in (sizes, order, *counts)), pa.array(links), texts]
 
 
 def encode(docs: DataFrame, byte_bpe_path: str, piece_model_path: str) -> DataFrame:
@@ -205,42 +198,44 @@ def encode(docs: DataFrame, byte_bpe_path: str, piece_model_path: str) -> DataFr
     with open(piece_model_path, "rb") as file:
         piece_model = file.read()
     kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = to_arrow_schema(StructType.fromDDL(f"doc_id array<{kind}>, {_BLOCK}"))
 
-    def blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(byte_bpe, piece_model)
-        ids: list = []
-        texts: list[str | None] = []
-        size = 0
         for part in parts:
-            for doc_id, text in zip(part["doc_id"].astype(object), part["text"]):
-                length = len(text) if text else 0
-                if ids and size + length > BLOCK_BYTES:
-                    yield pd.DataFrame(_block(pair, ids, texts))
-                    ids, texts, size = [], [], 0
-                ids.append(None if pd.isna(doc_id) else doc_id)
-                texts.append(text)
-                size += length
-        if ids:
-            yield pd.DataFrame(_block(pair, ids, texts))
-
-    stored = materialize(docs.select("doc_id", "text").mapInPandas(blocks, f"doc_id array<{kind}>, {_BLOCK}"), "token-blocks")
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(part["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            start = 0
+            while start < len(ends):
+                before = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_SIZE, "right")))
+                columns = _block(pair, part["doc_id"][start:end], part["text"][start:end].to_pylist())
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+                yield pa.RecordBatch.from_arrays([x.cast(field.type) for x, field in zip(lists, schema)], schema=schema)
+                start = end
+
+    stored = materialize(docs.select("doc_id", "text").mapInArrow(blocks, f"doc_id array<{kind}>, {_BLOCK}"), "token-blocks")
     return stored.withColumn("block", F.monotonically_increasing_id())
 
 
+def _values(column: pa.ListArray, row: int) -> np.ndarray:
+    return column[row].values.to_numpy(zero_copy_only=False)
+
+
 def count_links(encoded: DataFrame) -> DataFrame:
     """How often two ids are linked in all documents: a_id, b_id, n, and ``best``.
 
     ``best`` marks the ids of A that an id of B is linked to most often.
     """
 
-    def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for row in part.itertuples(index=False):
-                times = np.repeat(np.bincount(row.pieces, minlength=len(row.n_links)), row.n_links)
-                link, where = np.unique(row.links, return_inverse=True)
-                yield pd.DataFrame({"link": link, "n": np.bincount(where, times, len(link)).astype(np.int64)})
+            for n in range(len(part)):
+                pieces, n_links, links = (_values(part[name], n) for name in ("pieces", "n_links", "links"))
+                times = np.repeat(np.bincount(pieces, minlength=len(n_links)), n_links)
+                link, where = np.unique(links, return_inverse=True)
+                yield pa.RecordBatch.from_pydict({"link": link, "n": np.bincount(where, times, len(link)).astype(np.int64)})
 
-    parts = encoded.select("pieces", "n_links", "links").mapInPandas(counted, "link long, n long")
+    parts = encoded.select("pieces", "n_links", "links").mapInArrow(counted, "link long, n long")
     ids = [F.shiftright("link", _A_SHIFT).alias("a_id"), F.col("link").bitwiseAND((1 << _A_SHIFT) - 1).alias("b_id")]
     total = parts.groupBy("link").agg(F.sum("n").alias("n")).select(*ids, "n")
     # A window holds the ids of A that one id of B is linked to, at most A's vocabulary.
@@ -255,22 +250,33 @@ def _documents(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     columns = [np.append(none, table[c].to_numpy()) for c, none in (("link", -1), ("n", 0), ("best", False))]
     shared = encoded.sparkSession.sparkContext.broadcast(columns)
 
-    def documents(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = encoded.schema["doc_id"].dataType.elementType.simpleString()
+    ddl = f"block long, place long, doc_id {kind}, {', '.join(c + ' long' for c in _SUMS)}, groups string"
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def documents(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
         for part in parts:
-            for row in part.itertuples(index=False):
-                at = np.searchsorted(known, row.links)
+            for row in range(len(part)):
+                pieces, n_pieces, n_links, links = (_values(part[name], row) for name in ("pieces", "n_pieces", "n_links", "links"))
+                at = np.searchsorted(known, links)
                 at[at == len(known)] = 0
-                hit = known[at] == row.links
-                of_piece = {name: getattr(row, name) for name in ("n_a", "n_b", "n_groups", "n_links")}
-                of_piece |= {"n_best": _run_sums(best[at] & hit, row.n_links), "count_sum": _run_sums(n[at] * hit, row.n_links)}
-                sums = {name: _run_sums(x[row.pieces], row.n_pieces) for name, x in of_piece.items()}
-                texts = row.groups[row.pieces].tolist()
-                groups = [";".join(texts[to - size : to]) for to, size in zip(np.cumsum(row.n_pieces).tolist(), row.n_pieces.tolist())]
-                yield pd.DataFrame({"block": row.block, "place": np.arange(len(groups)), "doc_id": list(row.doc_id), **sums, "groups": groups})
-
-    kind = encoded.schema["doc_id"].dataType.elementType.simpleString()
-    return encoded.mapInPandas(documents, f"block long, place long, doc_id {kind}, {', '.join(c + ' long' for c in _SUMS)}, groups string")
+                hit = known[at] == links
+                of_piece = [_values(part[name], row) for name in _PIECE]
+                of_piece += [_run_sums(best[at] & hit, n_links), _run_sums(n[at] * hit, n_links)]
+                ends = np.cumsum(n_pieces)
+                texts = part["groups"][row].values
+                for start in range(0, len(ends), 500):  # the text forms are several times as long as the texts
+                    some = slice(start, start + 500)
+                    first, last = ends[start] - n_pieces[start], ends[some][-1]
+                    mine = pieces[first:last]
+                    offsets = np.append(first, ends[some]) - first
+                    groups = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), texts.take(pa.array(mine))), "")
+                    columns = [np.full(len(groups), part["block"][row].as_py()), start + np.arange(len(groups)), part["doc_id"][row].values[some]]
+                    columns += [_run_sums(x[mine], n_pieces[some]) for x in of_piece] + [pc.utf8_rtrim(groups, ";")]
+                    yield pa.RecordBatch.from_arrays([pa.array(c).cast(field.type) for c, field in zip(columns, schema)], schema=schema)
+
+    return encoded.mapInArrow(documents, ddl)
 
 
 def align(docs: DataFrame, byte_bpe_path: str, piece_model_path: str, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
