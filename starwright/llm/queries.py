@@ -111,6 +111,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, from a model that has not seen the labels of the held-out fifth."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = toxicity.train(docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -25,9 +25,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.columns import unit_hash
 from starwright.llm.words import PUNCTUATION, word_hashes, word_spans
 
 #: Labelled documents per class that a model learns from, at most, and the longest text among them.
@@ -231,20 +232,25 @@ def score(model: Model, texts: list[str | None]) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(model.thresholds[_languages(model, docs)] - raw_scores(model, docs), -50, 50)))
 
 
-def train(labelled: DataFrame, docs_per_class: int = TRAIN_DOCS) -> Model | None:
-    """Learns from columns ``text``, ``toxic`` (1 or 0) and ``lang``; None unless both classes occur."""
-    known = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= TRAIN_BYTES)).select("doc_id", "toxic", "lang", "text")
-    turn = F.xxhash64("doc_id", "text")
-    # Most rows fall behind a limit on the hash that leaves enough of each class; only the rest is sorted.
+def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAIN_DOCS) -> Model | None:
+    """Learns from ``text`` and ``lang`` of documents and ``toxic`` (1 or 0) of labels with the same ``doc_id``.
+
+    None unless both classes occur.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
-    share = lambda k: min(1.0, (docs_per_class + 5 * docs_per_class**0.5) / counts[k])
-    limit = F.when(F.col("toxic") == 1, share(1)).otherwise(share(0))
-    few = known.where((F.shiftrightunsigned(turn, 12).cast("double") / float(1 << 52)) < limit)
-    order = Window.partitionBy("toxic").orderBy(turn)
-    rows = few.withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_class).collect()
-    rows.sort(key=lambda r: (r["toxic"], r["n"]))
+    # A limit on a hash of the id leaves about a quarter more than needed, as long texts are passed over.
+    limit = F.when(F.col("toxic") == 1, 1.25 * docs_per_class / counts[1]).otherwise(1.25 * docs_per_class / counts[0])
+    few = known.where(unit_hash("doc_id") < limit).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    # The labels broadcast here are bounded by docs_per_class.  One row is taken of a repeated id.
+    texts = docs.where(F.octet_length("text") <= TRAIN_BYTES).select("doc_id", "lang", "text").join(F.broadcast(few), "doc_id")
+    rows = texts.groupBy("doc_id").agg(F.min(F.struct("text", "lang", "toxic")).alias("row")).select(unit_hash("doc_id").alias("turn"), "row.*").collect()
+    rows.sort(key=lambda r: r["turn"])
+    rows = [r for toxic in (0, 1) for r in [r for r in rows if r["toxic"] == toxic][:docs_per_class]]
+    if len({r["toxic"] for r in rows}) < 2:
+        return None
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows]), [r["lang"] for r in rows])
 
 

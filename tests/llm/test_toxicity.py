@@ -25,7 +25,7 @@ def _text(rng: random.Random, language: str, toxic: bool, words: int) -> str:
 @pytest.fixture(scope="module")
 def labelled():
     rng = random.Random(2)
-    rows = [(language, int(n % 5 == 0)) for language in SYLLABLES for n in range(250)]
+    rows = [(language, int(n % 5 == 0)) for language in SYLLABLES for n in range(600)]
     return [(n, _text(rng, language, toxic, rng.randint(5, 80)), language if n % 9 else None, toxic, "x") for n, (language, toxic) in enumerate(rows)]
 
 
@@ -69,7 +69,7 @@ def test_long_texts_are_read_whole(monkeypatch):
 
 def test_unseen_documents(spark, labelled):
     docs = spark.createDataFrame(labelled, "doc_id long, text string, lang string, toxic int, score string").repartition(4)
-    model = toxicity.train(docs.where("doc_id % 4 > 0"))
+    model = toxicity.train(docs, docs.where("doc_id % 4 > 0"))
     got = {r.doc_id: r.score for r in toxicity.score_documents(docs, model).collect()}
     unseen = [r for r in labelled if r[0] % 4 == 0]
     assert len(got) == len(labelled) and all(0 <= s <= 1 for s in got.values())
@@ -84,7 +84,7 @@ def test_unseen_documents(spark, labelled):
 
 def test_without_labels(spark, labelled):
     docs = spark.createDataFrame(labelled[:3], "doc_id long, text string, lang string, toxic int, score string")
-    assert toxicity.train(docs.where("toxic = 0")) is None and toxicity.train(docs.limit(0)) is None
+    assert toxicity.train(docs, docs.where("toxic = 0")) is None and toxicity.train(docs.limit(0), docs) is None
     assert {r.score for r in toxicity.score_documents(docs, None).collect()} == {0.0}
     assert toxicity.score_documents(docs.limit(0), None).collect() == []
 
