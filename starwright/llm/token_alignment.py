@@ -27,6 +27,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
@@ -102,10 +103,10 @@ class TokenizerPair:
             byte_at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
         a_ids, b_ids = np.array(encoded.ids, np.int64), np.array(mapped["ids"], np.int64)
         # A token of A that ends inside a character shares it with the next token.
-        starts, ends = np.array(encoded.offsets, np.int64).T
+        starts, ends = _spans(encoded.offsets)
         a_ends = _refined(byte_at[ends], np.append(starts[1:] < ends[:-1], False), self.a_sizes[a_ids])
         # B does not count the space in front, and only the last byte token of a character has a span.
-        starts, ends = np.array(mapped["offsets"], np.int64).T
+        starts, ends = _spans(mapped["offsets"])
         b_ends = _refined(byte_at[ends + 1], starts == ends, self.b_sizes[b_ids])
         return a_ids, a_ends, b_ids, b_ends
 
@@ -144,6 +145,11 @@ class TokenizerPair:
         return [x for start, end in zip([0, *ends], ends) for x in self.align(pieces[start:end])]
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    """Starts and ends."""
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2).T
+
+
 def _refined(coarse: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """End bytes of tokens: the coarse ones, and for tokens ending inside a character the bytes they add to the end before."""
     total = np.cumsum(sizes)
@@ -171,12 +177,13 @@ def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _block(pair: TokenizerPair, ids: pa.Array, texts: list[str | None]) -> list[pa.Array]:
     """The documents' ids and piece numbers, and the dictionary of pieces."""
-    split = [[] if not t else [t] if pair.joins_words else _LONE_SPACE.split(t) for t in texts]
-    sizes = np.array([len(p) for p in split], np.int64)
-    pieces = list(chain.from_iterable(split))
-    number = dict.fromkeys(pieces)
-    number = dict(zip(number, range(len(number))))
-    order = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__  # pieces are numbered as they come
+    orders = []
+    for text in texts:
+        pieces = [] if not text else [text] if pair.joins_words else _LONE_SPACE.split(text)
+        orders.append(np.fromiter(map(number.__getitem__, pieces), np.int32, len(pieces)))
+    sizes, order = np.array([len(o) for o in orders], np.int64), np.concatenate([np.zeros(0, np.int32), *orders])
     if not number:
         columns, links, groups = np.zeros((6, 0), np.int64), np.zeros(0, np.int64), ""
     else:
