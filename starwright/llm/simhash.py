@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.graph import connected_components
+from starwright.operators.joins import join_small
 from starwright.sources.workspace import materialize
 
 BITS = 64
@@ -217,6 +218,10 @@ def _hex(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+#: Ids of dropped documents that are sent to every task, about 20 bytes each; beyond that the documents are shuffled once.
+DROPPED_IDS = 2_000_000
+
+
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, all columns unchanged.
 
@@ -224,9 +229,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int =
     both id and text one stays.
     """
     groups = near_duplicate_groups(docs.where(F.col("doc_id").isNotNull()), shingle_words, distance)
-    kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count(), "group-representatives")
-    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
-    repeated = kept.where("count > 1")
+    chosen = F.count_if(F.col("doc_id") == F.col("component_id"))
+    # Most documents stay, so the ids to drop are the small side; rows repeating an id are settled apart.
+    changed = materialize(groups.groupBy("doc_id").agg(chosen.alias("chosen")).where("chosen != 1"), "changed-documents")
+    kept = join_small(docs, changed.select("doc_id"), ["doc_id"], "left_anti", max_rows=DROPPED_IDS)
+    repeated = changed.where("chosen > 1").select("doc_id")
     if not repeated.isEmpty():
-        once = once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return once.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+        kept = kept.unionByName(join_small(docs, repeated, ["doc_id"], "left_semi", max_rows=DROPPED_IDS).dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)
