@@ -30,3 +30,13 @@ def _canonical_udf(values: pd.Series) -> pd.Series:
 def canonical(col: str | Column) -> Column:
     """Column form of :func:`canonical_text`."""
     return _canonical_udf(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(T.StringType())
+def _tidy_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v).strip(), na_action="ignore")
+
+
+def tidy(col: str | Column) -> Column:
+    """NFC normalization without outer white space; case stays."""
+    return _tidy_udf(F.col(col) if isinstance(col, str) else col)

@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 def read_input(spark: SparkSession, uri: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """The raw record table: Parquet, or CSV with a header.
 
-    CSV types are inferred unless ``schema`` declares the columns, named and
-    ordered as in the header.
+    CSV types are inferred, and each file is read by its own header, unless
+    ``schema`` declares the columns, named and ordered as in every header.
 
     CSV headers name the columns in title case (``Employee_ID``,
     ``Productivity_Change_%``); they are renamed to the record column names
@@ -41,7 +41,7 @@ def read_input(spark: SparkSession, uri: str, fmt: str = "parquet", schema: T.St
     if fmt == "parquet":
         return spark.read.parquet(uri)
     if fmt == "csv":
-        df = files.read_csv(spark, uri, schema)
+        df = files.read_csv(spark, uri, schema) if schema else files.read_csv_by_header(spark, uri)
         return df.select(*[F.col(f"`{c}`").alias(c.lower().replace("%", "pct")) for c in df.columns])
     raise ValueError(f"unsupported input format {fmt!r}")
 
@@ -78,6 +78,33 @@ def run_star_build(
     return fact.groupBy(model.status_column).agg(F.count(F.lit(1)).alias("count"))
 
 
+def refresh_star_from_lines(spark: SparkSession, lines: DataFrame, base: str, model: StarModel = WORKFORCE) -> DataFrame:
+    """Build and write the star from landed CSV lines; return the fact as read back.
+
+    ``lines`` has source_file, line_no and line, as :func:`landing.read_lines` gives them.
+    Every file is read by its own header with the declared types, so files may order
+    their columns differently.  Lines that do not parse go to ``base``/quarantine with a
+    reason.  Fails before writing if no file has landed; every write replaces its folder,
+    so a rerun leaves the same tables.
+    """
+    if lines.isEmpty():
+        raise files.MissingInputError("no extract file has landed")
+    # Parsed once: the quarantine and all four tables come from the stored lines.
+    records, quarantine = landing.split_tagged(materialize(landing.tag_landed_lines(lines), "parsed-lines"))
+    files.write_table(quarantine, files.table_path(base, "quarantine"))
+    files.write_tables(star.build_star(records, model), base)
+    files.audit_tables(spark, base, model.table_names, strict=True)
+    return files.read_table(spark, base, model.fact_name)
+
+
+def refresh_star_from_csv(spark: SparkSession, uri: str, base: str, model: StarModel = WORKFORCE) -> DataFrame:
+    """:func:`refresh_star_from_lines` for CSV files under ``uri``."""
+    listing = files.list_files(spark, uri)
+    if listing is None or listing.isEmpty():
+        raise files.MissingInputError(f"no extract file has landed: {uri}")
+    return refresh_star_from_lines(spark, landing.read_lines(spark, uri), base, model)
+
+
 def scheduled_refresh(
     spark: SparkSession,
     input_uri: str,

@@ -23,6 +23,11 @@ def csv_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ingest_landed_files(spark, lines, out)
 
 
+def csv_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star built straight from landed CSV lines: its fact, read back after the write."""
+    return jobs.refresh_star_from_lines(spark, load(spark, tables_dir, "impact_csv_lines"), work_dir(spark, "csv-star"))
+
+
 def csv_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed file's column types, inferred from its text."""
     return landing.infer_file_types(load(spark, tables_dir, "impact_csv_lines"))

@@ -12,12 +12,13 @@ quotes; a quoted field loses its quotes and doubled quotes become one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.model import RECORD_SCHEMA
 from starwright.operators.joins import join_small
+from starwright.sources.workspace import materialize
 
 # Spellings of a missing value in landed files (besides the empty field).
 NULL_TOKENS: tuple[str, ...] = ("", "N/A", "NULL", "NA")
@@ -33,6 +34,21 @@ SALARY_COLUMNS: tuple[str, ...] = ("salary_before_ai", "salary_after_ai")
 DECIMAL_COLUMNS: tuple[str, ...] = ("productivity_change_pct",)
 
 
+def read_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """The lines of landed text files with their file and number: source_file, line_no, line.
+
+    A large file is read by several tasks, so lines are numbered within each part and
+    the lines of earlier parts are added, one row per part.
+    """
+    part = [F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("_start")]
+    stored = materialize(spark.read.text(uri).select(*part, F.col("value").alias("line"), F.monotonically_increasing_id().alias("_n")), "landed-lines")
+    parts = stored.groupBy("source_file", "_start").agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("source_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    numbered = join_small(stored, parts, ["source_file", "_start"])
+    return numbered.select("source_file", (F.col("_before") + F.col("_n") - F.col("_first") + 1).alias("line_no"), "line")
+
+
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop a trailing carriage return, and the byte-order mark of line 1."""
     no_cr = F.regexp_replace(line, "\r$", "")
