@@ -24,6 +24,7 @@ ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -34,7 +35,8 @@ from pyspark.sql import DataFrame
 
 from starwright.llm.labelled_pages import LABELLED_PAGES
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|\Z)", re.S)
+#: A quote mark in a tag only matters after an equals sign, and only if it is closed.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,6 +65,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     nodes = [Node("page", -1, [], None)]
     blocks: list[tuple[int, str]] = []
     open_tags: list[tuple[str, int]] = []  # every open element and the block element it belongs to
+    opened: Counter[str] = Counter()  # how many of each are open
+    outer: list[int] = []  # places of the block elements among them
     now, links, at, pieces, linked = 0, 0, 0, [], 0
 
     def end_block() -> None:
@@ -83,9 +87,13 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
     def close(depth: int) -> None:
         nonlocal now, links
-        if any(tag not in INLINE for tag, _ in open_tags[depth:]):
+        if outer and outer[-1] >= depth:
             end_block()
-        links -= sum(tag == "a" for tag, _ in open_tags[depth:])
+        while outer and outer[-1] >= depth:
+            outer.pop()
+        for tag, _ in open_tags[depth:]:
+            opened[tag] -= 1
+            links -= tag == "a"
         del open_tags[depth:]
         now = open_tags[-1][1] if open_tags else 0
 
@@ -103,9 +111,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         tag = tag.lower()
         if found[1]:
-            depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if opened[tag]:
+                close(next(k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag))
             elif tag not in INLINE:
                 end_block()
             continue
@@ -119,29 +126,28 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         if tag in INLINE:
             open_tags.append((tag, now))
+            opened[tag] += 1
             links += tag == "a"
             continue
         end_block()
-        for k in range(len(open_tags) - 1, -1, -1):
-            if open_tags[k][0] in CLOSES.get(tag, ()) or open_tags[k][0] == "p":
+        ended = CLOSES.get(tag, frozenset()) | {"p"}
+        for k in reversed(outer.copy() if any(opened[t] for t in ended) else []):
+            if open_tags[k][0] in ended:
                 close(k)
-            elif open_tags[k][0] in BOUNDARY or open_tags[k][0] not in INLINE and tag not in CLOSES:
+            elif open_tags[k][0] in BOUNDARY or tag not in CLOSES:
                 break
         given = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(found[3])} if found[3] else {}
         main = given.pop("data-main", None)
         nodes.append(Node(tag, now, WORD.findall(" ".join(given.values()).lower()), None if main is None else main == "yes"))
         now = len(nodes) - 1
+        outer.append(len(open_tags))
         open_tags.append((tag, now))
+        opened[tag] += 1
     end_block()
-    return nodes, [(n, t) for n, t in blocks if not _hidden(nodes, n)]
-
-
-def _hidden(nodes: list[Node], n: int) -> bool:
-    while n > 0:
-        if nodes[n].tag in HIDDEN:
-            return True
-        n = nodes[n].parent
-    return False
+    hidden = [False]
+    for n in nodes[1:]:
+        hidden.append(hidden[n.parent] or n.tag in HIDDEN)
+    return nodes, [(n, t) for n, t in blocks if not hidden[n]]
 
 
 def _features(nodes: list[Node]) -> list[list[str]]:
@@ -198,7 +204,7 @@ def _probability(odds: float) -> float:
 
 
 @cache
-def trained_weights(rounds: int = 400, rate: float = 0.5, decay: float = 0.001) -> dict[str, float]:
+def trained_weights(rounds: int = 800, rate: float = 0.5, decay: float = 0.001) -> dict[str, float]:
     """Feature weights and the three pair weights, learned from the labelled pages."""
     pages = []
     for html in LABELLED_PAGES:

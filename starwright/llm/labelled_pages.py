@@ -37,3 +37,37 @@ LABELLED_PAGES = [
     f"<html><body><h1 data-main='yes'>Harbour</h1><p data-main='yes'>{_LONG}</p><p data-main='yes'>{_SENTENCE}</p></body></html>",
     f"<html><body><nav>{_MENU}</nav><h1 data-main='yes'>Harbour</h1><p data-main='yes'>{_LONG}</p><div class='ads'><p>{_SENTENCE}</p></div><footer><p>{_LONG}</p></footer></body></html>",
 ]
+
+
+def _layout(outer: str, inner: str, after: str, tag: str = "div", body: str = "div") -> str:
+    """A page whose article is told by its place and its text, not by the names of its elements."""
+    return (
+        f"<html><body><header><p>Town news</p></header><nav>{_MENU}</nav><{tag} class='{outer}'><{body} class='{inner}' data-main='yes'>{_PARAGRAPHS}"
+        f"<div class='{after}' data-main='no'><h3>Comments</h3><div><p>{_SENTENCE}</p></div><div><p>Thanks!</p></div></div></{body}>"
+        f"<aside><p>{_SENTENCE}</p>{_MENU}</aside></{tag}><footer><p>{_SENTENCE}</p></footer></body></html>"
+    )
+
+
+# Names of elements around an article, of the article, and of the reader comments in it; names of one repeated letter mean nothing.
+_NAMES = [
+    ("wrapper", "story", "comments"), ("page", "entry-content", "replies"), ("container", "post-body", "responses"), ("row", "col", "discussion"),
+    ("layout", "article-text", "comment-list"), ("site", "entry", "reader-comments"), ("outer", "body-copy", "disqus"), ("grid", "cell", "feedback"),
+]
+LABELLED_PAGES += [_layout(*names) for names in _NAMES]
+LABELLED_PAGES += [_layout(first * 3, first * 4, names[2], tag) for first, names in zip("abcdefgh", _NAMES) for tag in ("div", "main")]
+LABELLED_PAGES += [_layout(first * 3, first * 4, names[2], "main", "article") for first, names in zip("ijklmnop", _NAMES)]
+# Comments without a heading, behind a part of the article in an element without a name.
+LABELLED_PAGES += [
+    f"<html><body><nav>{_MENU}</nav><article data-main='yes'>{_PARAGRAPHS}<section><h3>More</h3><p>{_LONG}</p></section><{tag} class='{names[2]}' data-main='no'><p>{_LONG}</p><p>Thanks!</p></{tag}></article><footer>Contact</footer></body></html>"
+    for names in _NAMES
+    for tag in ("div", "aside")
+]
+# Hardly any text at all.
+LABELLED_PAGES += [
+    "<article data-main='yes'><p>Closed.</p></article>",
+    "<article data-main='yes'><p>Closed.</p><p>Open on Monday.</p></article>",
+    "<p data-main='yes'>Closed.</p>",
+    "<html><body><p data-main='yes'>Closed.</p><p data-main='yes'>Open on Monday.</p></body></html>",
+]
+# The varied pages above count three times, or the many alike would outweigh them.
+LABELLED_PAGES += [p for p in LABELLED_PAGES[:9] for _ in range(2)] + ["<p data-main='yes'>Open.</p>"] * 4
