@@ -45,7 +45,7 @@ from starwright.sources.workspace import materialize
 #: Links of two ids whose counts are sent to every task at a time, 17 bytes each.
 LINKS_AT_ONCE = 4_000_000
 #: Characters in a block, unless one text is longer.
-BLOCK_SIZE = 8 << 20
+BLOCK_SIZE = 3 << 20
 
 #: A link of two ids is kept as one number, A's id above B's.
 _A_SHIFT = 32
