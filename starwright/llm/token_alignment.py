@@ -24,6 +24,7 @@ empty result; columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+import ctypes
 import math
 import os
 import re
@@ -219,11 +220,21 @@ def encode(docs: DataFrame, byte_bpe_path: str, piece_model_path: str) -> DataFr
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
                 yield pa.RecordBatch.from_arrays([x.cast(field.type) for x, field in zip(lists, schema)], schema=schema)
                 start = end
+                del columns, lists
+                _give_back()
 
     stored = materialize(docs.select("doc_id", "text").mapInArrow(blocks, f"doc_id array<{kind}>, {_BLOCK}"), "token-blocks")
     return stored.withColumn("block", F.monotonically_increasing_id())
 
 
+def _give_back() -> None:
+    """Returns freed memory to the system, which C's allocator otherwise keeps for a worker's next tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _values(column: pa.ListArray, row: int) -> np.ndarray:
     return column[row].values.to_numpy(zero_copy_only=False)
 
@@ -282,6 +293,7 @@ def _documents(encoded: DataFrame, counts: DataFrame) -> DataFrame:
                     columns = [np.full(len(groups), part["block"][row].as_py()), start + np.arange(len(groups)), part["doc_id"][row].values[some]]
                     columns += [_run_sums(x[mine], n_pieces[some]) for x in of_piece] + [pc.utf8_rtrim(groups, ";")]
                     yield pa.RecordBatch.from_arrays([pa.array(c).cast(field.type) for c, field in zip(columns, schema)], schema=schema)
+                _give_back()
 
     return encoded.mapInArrow(documents, ddl)
 
