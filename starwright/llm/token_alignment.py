@@ -30,7 +30,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -159,12 +159,6 @@ def _refined(coarse: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.nd
     return np.where(inside, before + total, coarse)
 
 
-@lru_cache(maxsize=1)
-def _pair(byte_bpe: str, piece_model: bytes) -> TokenizerPair:
-    """The same pair for all tasks that a worker process runs."""
-    return TokenizerPair(byte_bpe, piece_model)
-
-
 _PIECE = ["n_a", "n_b", "n_groups", "n_links"]
 _BLOCK = f"n_pieces array<int>, pieces array<int>, {', '.join(c + ' array<int>' for c in _PIECE)}, links array<bigint>, groups array<string>"
 
@@ -209,7 +203,7 @@ def encode(docs: DataFrame, byte_bpe_path: str, piece_model_path: str) -> DataFr
     schema = to_arrow_schema(StructType.fromDDL(f"doc_id array<{kind}>, {_BLOCK}"))
 
     def blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(byte_bpe, piece_model)
+        pair = TokenizerPair(byte_bpe, piece_model)
         for part in parts:
             ends = np.cumsum(pc.fill_null(pc.utf8_length(part["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             start = 0
@@ -222,6 +216,8 @@ def encode(docs: DataFrame, byte_bpe_path: str, piece_model_path: str) -> DataFr
                 start = end
                 del columns, lists
                 _give_back()
+        del pair
+        _give_back()  # later stages run in the same worker processes
 
     stored = materialize(docs.select("doc_id", "text").mapInArrow(blocks, f"doc_id array<{kind}>, {_BLOCK}"), "token-blocks")
     return stored.withColumn("block", F.monotonically_increasing_id())
