@@ -164,6 +164,22 @@ def test_nearest_vectors_are_exact(spark):
     assert neighbours.nearest(df.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_nearest_vectors_send_no_copies_through_the_driver(spark):
+    # Made-up vectors; equal ones make ties, and 3,000 rows make several blocks on both sides.
+    rows = [(n, np.random.default_rng(n % 1500).standard_normal(6).tolist()) for n in range(3000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    near = neighbours.nearest(df, F.col("vec_id") % 2 == 0, k=5)
+    assert "Broadcast" not in near._jdf.queryExecution().toString()
+    vectors = np.array([v for _, v in rows], np.float32).astype(float)
+    found = defaultdict(list)
+    for r in near.orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    assert len(found) == 1500
+    for q in range(0, 3000, 100):
+        scores = (vectors * vectors[q]).sum(axis=1)
+        assert found[q] == [(n, scores[n]) for n in sorted((n for n in range(3000) if n != q), key=lambda n: (-scores[n], n))[:5]]
+
+
 def test_benchmark_items_are_found_whole_or_nearly(spark):
     rng = random.Random(9)
     items = [(n, f"{_words(rng, 25)}? {_words(rng, 6)}.", "x") for n in range(150)] + [(150, None, "x"), (151, "", "x")]
