@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from starwright.functions.text import canonical
 from starwright.model import CATEGORY_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS
+from starwright.operators.distinct import split_by_repetition
 
 
 def _is_float(df: DataFrame, name: str) -> bool:
@@ -97,8 +98,9 @@ def category_variants(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
 
 def duplicate_rows(df: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, file_column: str = "source_file") -> DataFrame:
     """Record groups that occur more than once, with copies and distinct files."""
+    _, candidates = split_by_repetition(df.select(*columns, file_column), columns)
     return (
-        df.groupBy(*columns)
+        candidates.groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(file_column).alias("files"))
         .where(F.col("copies") > 1)
     )

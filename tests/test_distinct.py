@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starwright.operators import distinct
+from starwright.operators import distinct, profiles
 
 ROWS = [(None, 1, 0.0), (1, None, 0.0), (1, None, -0.0), (2, 2, float("nan")), (2, 2, float("nan")), (None, None, None), (None, None, None), (3, 3, -0.0), (4, 4, 1.5)]
 
@@ -17,3 +17,10 @@ def test_rows_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(distinct, "FILTER_ROWS", 1)
     many = spark.range(2000).select((F.col("id") % 1500).alias("n"), F.lit("x").alias("s"))
     assert sorted(r.n for r in distinct.distinct_rows(many).collect()) == list(range(1500))
+
+
+def test_rows_that_occur_once_are_not_compared(spark):
+    df = spark.range(5000).select(F.when(F.col("id") < 4990, F.col("id")).otherwise(7).alias("n"), F.lit("f").alias("source_file"))
+    once, others = distinct.split_by_repetition(df, ["n"])
+    assert others.where("n = 7").count() == 11 and others.count() < 100 and once.count() + others.count() == 5000
+    assert [tuple(r) for r in profiles.duplicate_rows(df, ["n"]).collect()] == [(7, 11, 1)]
