@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from starwright.operators import distinct, profiles
+from starwright.sources import files
 
 ROWS = [(None, 1, 0.0), (1, None, 0.0), (1, None, -0.0), (2, 2, float("nan")), (2, 2, float("nan")), (None, None, None), (None, None, None), (3, 3, -0.0), (4, 4, 1.5)]
 
@@ -24,3 +27,13 @@ def test_rows_that_occur_once_are_not_compared(spark):
     once, others = distinct.split_by_repetition(df, ["n"])
     assert others.where("n = 7").count() == 11 and others.count() < 100 and once.count() + others.count() == 5000
     assert [tuple(r) for r in profiles.duplicate_rows(df, ["n"]).collect()] == [(7, 11, 1)]
+
+
+def test_compaction_merges_files_without_a_shuffle(spark, scratch_dir):
+    parts, out = os.path.join(scratch_dir, "parts"), os.path.join(scratch_dir, "merged")
+    spark.range(1000).repartition(6).write.parquet(os.path.join(parts, "t"))
+    files.compact_tables(spark, parts, out, ["t"])
+    assert [tuple(r) for r in files.table_report(spark, out, ["t"]).collect()] == [("t", 1, 1000)]
+    files.compact_tables(spark, parts, out + "-many", ["t"], target_bytes=500)
+    report = files.table_report(spark, out + "-many", ["t"]).first()
+    assert report.data_files > 6 and report.row_count == 1000
