@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.model import RECORD_COLUMNS, RECORD_SCHEMA, WORKFORCE
+from starwright.model import IMPACT_RECORDS_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, WORKFORCE
 from starwright.operators import checks, star
 from starwright.plans import jobs
 from starwright.plans import star as star_plans
@@ -149,3 +150,15 @@ def test_scheduled_refresh_retries_to_one_clean_result(spark, small, scratch_dir
     assert len(calls) == 2
     want = {r.table_name: r.row_count for r in star_plans.parquet_sink(spark, small).collect()}
     assert report == want
+
+
+def test_scanned_fact_has_a_file_per_writing_task(spark, scratch_dir):
+    rows = [[f"E{n}", *[None] * 15, "f", dt.date(2026, 1, 1), dt.datetime(2026, 1, 2)] for n in range(600)]
+    spark.createDataFrame(rows, IMPACT_RECORDS_SCHEMA).repartition(7).write.parquet(os.path.join(scratch_dir, "scan", "impact_records.parquet"))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        fact = star_plans.parquet_scan(spark, os.path.join(scratch_dir, "scan"))
+        assert len(fact.inputFiles()) >= 7 and fact.count() == 600
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
