@@ -4,17 +4,15 @@ Sources are file streams: every new file in the landing folder is read once,
 and the offsets of each micro-batch are logged in the query's checkpoint
 before it runs.  Two patterns keep results exactly once across restarts:
 
-* Built-in stateful operators (streaming ``dropDuplicates`` and grouped
-  aggregates) keep their state in the checkpoint; the Parquet file sink
-  commits each batch's files through its own log.
-* ``foreachBatch`` jobs write every output keyed by the batch id or by the
+* Record streams keep the records seen first in a table beside the offsets, in
+  the query's checkpoint, one partition per batch.  A batch is compared with
+  those of earlier batches as a Spark job that sends only hashes through the
+  shuffle, so memory does not grow with the records seen.  Each batch
+  reads all earlier records for this: let extracts arrive in few large batches.
+* All ``foreachBatch`` jobs write every output keyed by the batch id or by the
   source file, replacing only those partitions.  A batch replayed after a
   stop carries the same rows (its offsets were logged), so it rewrites the
   same partitions instead of adding to them.
-
-Deduplication state holds every distinct record seen; for large streams run
-the session with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -25,11 +23,12 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.functions.keys import normalized_floats
-from starwright.model import FILL_DEFAULTS, IMPACT_RECORDS_SCHEMA, LANDED_LINES_SCHEMA, RECORD_COLUMNS, WORKFORCE
+from starwright.model import FILL_DEFAULTS, IMPACT_RECORDS_SCHEMA, LANDED_LINES_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, WORKFORCE
 from starwright.operators import clean, dimensions
+from starwright.operators.distinct import distinct_rows, new_rows
 from starwright.operators.joins import join_small
 from starwright.operators.ordered import slice_by_range, with_neighbour
 from starwright.sources import files, landing, warehouse
@@ -51,13 +50,21 @@ def arriving_lines(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def first_seen_records(stream: DataFrame) -> DataFrame:
-    """Records not equal in all record columns to any earlier record of the stream.
+def _store_first_seen(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """Store the batch's records that equal no earlier one in all record columns; return those of all batches so far.
 
-    Floating columns are normalized first (one NaN, no negative zero), because
-    streaming deduplication compares stored bytes.
+    ``seen`` has a partition per batch, and a replayed batch replaces its own.
     """
-    return normalized_floats(stream, RECORD_COLUMNS).dropDuplicates(list(RECORD_COLUMNS))
+    spark = batch.sparkSession
+    stored = spark.read.schema(T.StructType([*RECORD_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
+    records = batch.select(*RECORD_COLUMNS)
+    listing = files.list_files(spark, seen, "*.parquet")
+    if listing is None or listing.isEmpty():
+        new = distinct_rows(records)
+    else:
+        new = new_rows(records, stored.parquet(seen).where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS))
+    new.write.mode("overwrite").parquet(files.table_path(seen, f"batch_id={batch_id}"))
+    return stored.parquet(seen).where(F.col("batch_id") <= batch_id)
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -69,39 +76,58 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _first_seen_stream(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, processing_time: str | None
+) -> StreamingQuery:
+    """Calls ``write`` after every batch with all distinct records so far, their batch_id included, and the batch's id."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write(_store_first_seen(batch, batch_id, files.table_path(checkpoint, "first-seen")), batch_id)
 
-    return write
+    return _start(stream.select(*RECORD_COLUMNS).writeStream.foreachBatch(process), checkpoint, available_now, processing_time)
 
 
 def status_counts_stream(
     stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Job status counts of distinct records, rewritten to ``out`` after every batch."""
-    counts = first_seen_records(stream).groupBy("job_status").agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _start(writer, checkpoint, available_now, processing_time)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        records.groupBy("job_status").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(out)
+
+    return _first_seen_stream(stream, write, checkpoint, available_now, processing_time)
 
 
 def industry_productivity_stream(
     stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Mean productivity change per industry over distinct records (missing as 0)."""
-    filled = clean.fill_defaults(first_seen_records(stream), FILL_DEFAULTS)
-    means = filled.groupBy("industry").agg(F.avg("productivity_change_pct").alias("avg_productivity"))
-    writer = means.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _start(writer, checkpoint, available_now, processing_time)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        filled = clean.fill_defaults(records, FILL_DEFAULTS)
+        filled.groupBy("industry").agg(F.avg("productivity_change_pct").alias("avg_productivity")).write.mode("overwrite").parquet(out)
+
+    return _first_seen_stream(stream, write, checkpoint, available_now, processing_time)
 
 
 def fact_append_stream(
     stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Fact rows of first-seen records appended to a Parquet table, exactly once."""
-    facts = clean.with_salary_change(clean.fill_defaults(first_seen_records(stream), FILL_DEFAULTS)).select(*WORKFORCE.fact_columns)
-    writer = facts.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _start(writer, checkpoint, available_now, processing_time)
+    """Fact rows of first-seen records appended to a Parquet table, exactly once.
+
+    Each batch adds a partition; :func:`read_appended_facts` reads the rows of all.
+    """
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        facts = clean.with_salary_change(clean.fill_defaults(records.where(F.col("batch_id") == batch_id), FILL_DEFAULTS))
+        facts.select(*WORKFORCE.fact_columns).write.mode("overwrite").parquet(files.table_path(out, f"batch_id={batch_id}"))
+
+    return _first_seen_stream(stream, write, checkpoint, available_now, processing_time)
+
+
+def read_appended_facts(spark: SparkSession, out: str) -> DataFrame:
+    """Fact rows of every batch written so far."""
+    return spark.read.parquet(out).select(*WORKFORCE.fact_columns)
 
 
 def csv_ingest_stream(
