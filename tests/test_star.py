@@ -162,3 +162,16 @@ def test_scanned_fact_has_a_file_per_writing_task(spark, scratch_dir):
         assert len(fact.inputFiles()) >= 7 and fact.count() == 600
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def test_facts_are_narrow_when_the_largest_dimension_is_joined(spark, small, monkeypatch):
+    joined = []
+
+    def join(fact, dim, condition, *how):
+        joined.append((dim.columns[0], dim.count(), fact.columns))
+        return fact.join(dim, condition, *how)
+
+    monkeypatch.setattr(star, "join_small", join)
+    star.keyed_star(spark.read.parquet(os.path.join(small, "impact_records.parquet")))
+    assert joined[-1][0] == "employee_key" and [n for _, n, _ in joined] == sorted(n for _, n, _ in joined)
+    assert "Salary_Change" not in joined[-1][2]
