@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from starwright.model import LOAD_COLUMNS, RECORD_COLUMNS
 
 
-def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:
-    """The same rows in exactly ``n`` partitions of near-equal size (round-robin).
+def rebalance(df: DataFrame, n: int | None = None, by: Sequence[str] | None = None) -> DataFrame:
+    """The same rows in exactly ``n`` partitions of near-equal size.
+
+    Rows are dealt in turn, for which Spark first sorts them.  With ``by``,
+    columns in which few rows are equal, a hash of these places
+    each row instead, and nothing is sorted or spilled.
 
     Without ``n`` there are as many as the session's shuffle partitions, which
     are set to suit the cluster and the input.
@@ -20,7 +24,7 @@ def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n < 1:
         raise ValueError("partition count must be positive")
-    return df.repartition(n)
+    return df.repartition(n, *by) if by else df.repartition(n)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -305,8 +305,8 @@ LIMIT 5
 
 
 def rebalance(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
-    """Cleaned records spread round-robin over ``n`` partitions, by default the session's shuffle partitions."""
-    return layout.rebalance(_cleaned(spark, tables_dir), n)
+    """Cleaned records spread evenly over ``n`` partitions, by default the session's shuffle partitions."""
+    return layout.rebalance(_cleaned(spark, tables_dir), n, by=RECORD_COLUMNS)
 
 
 REBALANCE_SQL = FILL_DEFAULTS_SQL

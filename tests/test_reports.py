@@ -50,3 +50,11 @@ def test_rebalance_follows_the_session(spark, small):
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert reports.rebalance(spark, small).rdd.getNumPartitions() == width
     assert reports.rebalance(spark, small, n=3).rdd.getNumPartitions() == 3
+
+
+def test_rebalance_places_rows_evenly_without_sorting_them(spark, small):
+    df = reports.rebalance(spark, small, n=4)
+    # Dealing rows in turn sorts every partition first; placing them by a hash does not.
+    assert "RoundRobinPartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+    sizes = df.rdd.glom().map(len).collect()
+    assert max(sizes) < 1.2 * min(sizes)
