@@ -12,6 +12,7 @@ from starwright.functions.ids import employee_key, stripped
 from starwright.model import RECORD_COLUMNS
 from starwright.operators import clean
 from starwright.operators.dimensions import EMPLOYEE_ATTRIBUTES
+from starwright.operators.distinct import split_by_repetition
 from starwright.operators.joins import join_small
 from starwright.sources import files
 from starwright.sources.workspace import materialize
@@ -49,6 +50,17 @@ def golden_records(records: DataFrame, placeholders: Sequence[str] = PLACEHOLDER
     return merged.select(F.col("_key").alias("employee_id"), *[F.col(f"_{a}.{a}").alias(a) for a in attributes], "raw_ids", "records", "last_seen")
 
 
+def _only_needed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``records`` with null in all attributes but ``columns`` where these decide nothing.
+
+    They decide only between rows of an employee with the same extract date and load
+    time.  Few rows have such a twin, so most travel with the shown columns alone.
+    """
+    alone, twins = split_by_repetition(records, ["employee_id", "extract_date", "loaded_at"])
+    hidden = [c for c in RECORD_COLUMNS if c not in ("employee_id", *columns)]
+    return alone.withColumns({c: F.lit(None).cast(records.schema[c].dataType) for c in hidden}).unionByName(twins)
+
+
 def monthly_snapshot(records: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """The latest known row of every employee at the end of every month that holds an extract.
 
@@ -59,8 +71,9 @@ def monthly_snapshot(records: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUM
     dated = records.where(F.col("employee_id").isNotNull() & F.col("extract_date").isNotNull()).withColumn("month_end", F.last_day("extract_date"))
     months = sorted(r.month_end for r in dated.select("month_end").distinct().collect())
     attributes = [c for c in RECORD_COLUMNS if c != "employee_id"]
-    last = dated.groupBy("employee_id", "month_end").agg(F.min(F.struct(_newest_first(*attributes).alias("row"), F.col("extract_date").alias("as_of"))).alias("best"))
-    shown = last.select("month_end", "employee_id", *[F.col(f"best.row.{c}").alias(c) for c in columns], F.col("best.as_of").alias("as_of"))
+    last = _only_needed(dated, columns).groupBy("employee_id", "month_end").agg(F.min(_newest_first(*attributes)).alias("best"))
+    as_of = F.date_from_unix_date((-F.col("best._date")).cast("int")).alias("as_of")
+    shown = last.select("month_end", "employee_id", *[F.col(f"best.{c}").alias(c) for c in columns], as_of)
     until = F.lead("month_end").over(Window.partitionBy("employee_id").orderBy("month_end"))  # at most one row per month
     every = F.lit(months) if months else F.array().cast("array<date>")
     covered = F.filter(every, lambda m: (m >= F.col("month_end")) & (F.col("until").isNull() | (m < F.col("until"))))
@@ -71,12 +84,15 @@ def monthly_snapshot(records: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUM
 def write_monthly_snapshot(records: DataFrame, path: str, late: DataFrame | None = None) -> None:
     """Store the snapshot of ``records``, one partition per month.
 
+    Every task writes its employees' rows of all months.  They are not gathered by
+    month first, as an employee has a row in nearly every month and files stay large.
+
     With ``late``, the rows of extracts among ``records`` that arrived after the last
     run, only the months from the earliest of their dates on are written again.
     """
     snapshot = monthly_snapshot(records)
     if late is None:
-        snapshot.hint("rebalance", "month_end").write.mode("overwrite").partitionBy("month_end").parquet(path)
+        snapshot.write.mode("overwrite").partitionBy("month_end").parquet(path)
         return
     since = late.agg(F.last_day(F.min("extract_date"))).first()[0]
     if since is not None:

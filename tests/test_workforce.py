@@ -69,6 +69,16 @@ def test_late_extract_corrects_later_months_only(spark, scratch_dir):
     assert len(after) == 3 * 1 + 4 * 3
 
 
+def test_snapshot_carries_hidden_attributes_only_for_rows_that_tie(spark):
+    day = dt.date(2026, 1, 10)
+    tie = [_record("E1", day, age=age, gender="F", job_role=role) for age, role in ((40, "older"), (30, "younger"))]
+    rows = _frame(spark, tie + [_record("E2", day, age=50, gender="M", job_role="alone")])
+    carried = employees._only_needed(rows, employees.SNAPSHOT_COLUMNS).collect()
+    assert sorted((r.job_role, r.age, r.gender) for r in carried if r.employee_id == "E1") == [("older", 40, "F"), ("younger", 30, "F")]
+    assert [(r.job_role, r.age, r.gender) for r in carried if r.employee_id == "E2"] == [("alone", None, None)]
+    assert {(r.employee_id, r.job_role, r.as_of) for r in employees.monthly_snapshot(rows).collect()} == {("E1", "younger", day), ("E2", "alone", day)}
+
+
 def test_job_mix_does_not_count(spark):
     """Productivity depends on the job alone here, and high adoption is common in the productive one."""
     mix = {("coder", "Low"): 2, ("coder", "Medium"): 4, ("coder", "High"): 20, ("clerk", "Low"): 20, ("clerk", "Medium"): 4, ("clerk", "High"): 2, ("baker", "High"): 5}
