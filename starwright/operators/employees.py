@@ -99,18 +99,31 @@ def write_monthly_snapshot(records: DataFrame, path: str, late: DataFrame | None
         files.replace_partitions(snapshot.where(F.col("month_end") >= F.lit(since)), path, "month_end")
 
 
-def anonymized_release(records: DataFrame, k: int = 10, group: Sequence[str] = RELEASE_GROUP, released: Sequence[str] = RELEASED) -> DataFrame:
-    """Cleaned records without ids, of those groups that at least ``k`` different employees share.
+def shared_groups(people: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """The groups in which at least ``k`` different values of ``_employee`` occur, as columns ``_g_`` and the group's name.
 
-    Employees are made distinct within their group before they are counted, so a
-    large group is counted by many tasks.
+    Each employee marks one of 64 bits, so ``k`` marks prove ``k`` employees.  Only
+    groups with fewer marks have their employees made distinct and counted.
     """
-    rows = materialize(clean.enriched_records(records).select(*released, employee_key("employee_id").alias("_employee")), "release")
-    people = rows.where("_employee is not null").select(*group, "_employee").distinct()
-    large = people.groupBy(*group).agg(F.count(F.lit(1)).alias("_people")).where(F.col("_people") >= k)
-    large = large.select(*[F.col(c).alias(f"_g_{c}") for c in group])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group])
-    return join_small(rows, large, same, "left_semi").select(*released)
+    named = [F.col(c).alias(f"_g_{c}") for c in group]
+    mark = F.expr("bit_or(shiftleft(1L, CAST(xxhash64(_employee) & 63 AS INT)))")
+    marked = materialize(people.where("_employee is not null").groupBy(*named).agg(F.bit_count(mark).alias("_marks")), "release-groups")
+    same = _same_group(group)
+    few = join_small(people.where("_employee is not null"), marked.where(F.col("_marks") < k), same, "left_semi").select(*named, "_employee").distinct()
+    names = [f"_g_{c}" for c in group]
+    counted = few.groupBy(*names).agg(F.count(F.lit(1)).alias("_people")).where(F.col("_people") >= k)
+    return materialize(marked.where(F.col("_marks") >= k).select(*names).unionByName(counted.select(*names)), "shared-groups")
+
+
+def _same_group(group: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group])
+
+
+def anonymized_release(records: DataFrame, k: int = 10, group: Sequence[str] = RELEASE_GROUP, released: Sequence[str] = RELEASED) -> DataFrame:
+    """Cleaned records without ids, of those groups that at least ``k`` different employees share."""
+    # Repeated records name no further employee, so the groups are found without removing them.
+    people = clean.enrich(clean.fill_defaults(records)).select(*group, employee_key("employee_id").alias("_employee"))
+    return join_small(clean.enriched_records(records), shared_groups(people, group, k), _same_group(group), "left_semi").select(*released)
 
 
 def adjusted_adoption_effect(records: DataFrame) -> DataFrame:

@@ -79,6 +79,15 @@ def test_snapshot_carries_hidden_attributes_only_for_rows_that_tie(spark):
     assert {(r.employee_id, r.job_role, r.as_of) for r in employees.monthly_snapshot(rows).collect()} == {("E1", "younger", day), ("E2", "alone", day)}
 
 
+def test_groups_are_shared_by_enough_different_employees(spark):
+    sizes = {"many": 500, "enough": 40, "just": 10, "short": 9, None: 10}
+    rows = [(name, f"E{n}") for name, size in sizes.items() for n in range(size)] * 2 + [("short", None), ("one", "E1")] * 30
+    people = spark.createDataFrame(rows, "team string, _employee string")
+    for k in (10, 100):
+        found = [r["_g_team"] for r in employees.shared_groups(people, ["team"], k).collect()]
+        assert sorted(map(str, found)) == sorted(str(name) for name, size in sizes.items() if size >= k)
+
+
 def test_job_mix_does_not_count(spark):
     """Productivity depends on the job alone here, and high adoption is common in the productive one."""
     mix = {("coder", "Low"): 2, ("coder", "Medium"): 4, ("coder", "High"): 20, ("clerk", "Low"): 20, ("clerk", "Medium"): 4, ("clerk", "High"): 2, ("baker", "High"): 5}
